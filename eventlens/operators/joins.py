@@ -1,0 +1,20 @@
+"""Join helpers that broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold and still be broadcast; beyond it the join shuffles and adaptive
+# execution splits skewed keys.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+
+    The count is an extra job over ``small``; use it on sides that are cheap to count
+    (catalogs, per-range summaries, aggregated key tables).
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
