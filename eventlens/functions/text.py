@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventlens.session import ship_with_tasks
 
@@ -21,7 +22,7 @@ def _tidy(s: str | None) -> str | None:
     return unicodedata.normalize("NFC", s).lower().strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def tidy_line(lines: pd.Series) -> pd.Series:
     """NFC-normalise, lower-case by Unicode rules, strip surrounding white space."""
     return lines.map(_tidy)
