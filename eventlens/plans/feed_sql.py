@@ -75,3 +75,10 @@ SELECT j."partition", count(*) AS records, count(reason) AS rejected,
 FROM judged j LEFT JOIN (SELECT "partition", count(*) AS n FROM late GROUP BY 1) l USING ("partition")
 GROUP BY j."partition"
 """)
+
+BEHAVIOR_FEED_LANDING = with_feed(
+    'SELECT "partition", "offset", received_at, user_id, item_id, category_id, behavior, ts_s FROM accepted')
+
+HEAVY_HITTER_ITEMS = with_feed(
+    "SELECT item_id, count(*) AS views_est FROM views GROUP BY item_id "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM views)")

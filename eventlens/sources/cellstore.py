@@ -75,6 +75,9 @@ class CellStore:
 
     def stored(self) -> DataFrame:
         gen = self.current_generation()
+        cells = self._path(f"{self.root}/gen={gen}/cells")
+        if not self._fs.exists(cells) or len(self._fs.listStatus(cells)) == 0:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
         return (
             self.spark.read.schema(STORED_SCHEMA + ", batch string")
             .option("basePath", f"{self.root}/gen={gen}/cells")
