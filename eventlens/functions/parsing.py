@@ -9,13 +9,14 @@ The rules follow Java's ``String.split(",")`` and ``Long.parseLong``:
 * fields past the last one used are ignored.
 
 Everything is a built-in expression, so parsing stays inside whole-stage codegen.  The
-parse result is one struct per record; every output column is drawn from it, so pruning
-can never skip the validation of a field that is not selected.
+parse runs in three projections - split once, type each field once, then judge - so no
+field is split or checked twice per record; every output column depends on the verdict,
+so column pruning can never skip the validation of a field that is not selected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole-field match: \A and \z rather than ^ and $, because Java's $ also matches in
@@ -26,6 +27,21 @@ REASON_NULL = "null"
 REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_NUMBER = "bad_number"
 
+BEHAVIOR_LAYOUT = [
+    ("user_id", "long"),
+    ("item_id", "long"),
+    ("category_id", "long"),
+    ("behavior", "text"),
+    ("ts_s", "long"),
+]
+
+LOGIN_LAYOUT = [
+    ("user_id", "long"),
+    ("ip", "text"),
+    ("status", "text"),
+    ("ts_s", "long"),
+]
+
 
 def csv_fields(value: Column) -> Column:
     """Split on commas, dropping trailing empty fields like Java's ``split``."""
@@ -37,53 +53,62 @@ def strict_long(field: Column) -> Column:
     return F.when(field.rlike(NUMBER_PATTERN), field.try_cast("bigint"))
 
 
-def _parse(value: Column, layout: list[tuple[str, str]]) -> Column:
-    """Parse ``value`` into a struct with ``reason`` (null when accepted) and typed fields.
-
-    ``layout`` lists (name, kind) per position; kind is ``long`` or ``text``.
-    """
-    parts = csv_fields(value)
-    typed = {}
-    for pos, (name, kind) in enumerate(layout):
-        raw = F.get(parts, pos)
-        typed[name] = strict_long(raw) if kind == "long" else raw
-    numbers_ok = None
+def _judged(df: DataFrame, value_col: str, layout: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    split = df.select(*keep, F.col(value_col).isNull().alias("_null"), csv_fields(F.col(value_col)).alias("_parts"))
+    typed = split.select(
+        *keep, "_null", F.size("_parts").alias("_n"),
+        *[
+            (strict_long(F.get(F.col("_parts"), i)) if kind == "long" else F.get(F.col("_parts"), i)).alias(name)
+            for i, (name, kind) in enumerate(layout)
+        ],
+    )
+    numbers_ok = F.lit(True)
     for name, kind in layout:
         if kind == "long":
-            cond = typed[name].isNotNull()
-            numbers_ok = cond if numbers_ok is None else (numbers_ok & cond)
+            numbers_ok = numbers_ok & F.col(name).isNotNull()
     reason = (
-        F.when(value.isNull(), F.lit(REASON_NULL))
-        .when(F.size(parts) < len(layout), F.lit(REASON_TOO_FEW_FIELDS))
+        F.when(F.col("_null"), F.lit(REASON_NULL))
+        .when(F.col("_n") < len(layout), F.lit(REASON_TOO_FEW_FIELDS))
         .when(~numbers_ok, F.lit(REASON_BAD_NUMBER))
     )
-    fields = [reason.alias("reason")]
-    for name, _ in layout:
-        fields.append(F.when(reason.isNull(), typed[name]).alias(name))
-    return F.struct(*fields)
+    return typed.select(*keep, *[name for name, _ in layout], reason.alias("reason"))
 
 
-BEHAVIOR_LAYOUT = [
-    ("user_id", "long"),
-    ("item_id", "long"),
-    ("category_id", "long"),
-    ("behavior", "text"),
-    ("ts_s", "long"),
-]
+def parse_csv(df: DataFrame, value_col: str, layout: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``reason`` (null when accepted) and the typed ``layout`` fields
+    (null unless accepted)."""
+    judged = _judged(df, value_col, layout, keep)
+    return judged.select(
+        *keep, "reason", *[F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name, _ in layout]
+    )
 
-LOGIN_LAYOUT = [
-    ("user_id", "long"),
-    ("ip", "text"),
-    ("status", "text"),
-    ("ts_s", "long"),
-]
+
+def accepted_csv(df: DataFrame, value_col: str, layout: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    """Only the accepted records: ``keep`` columns plus the typed ``layout`` fields.
+
+    Accepted rows leave through a zero-or-one element ``inline`` rather than a filter on
+    the verdict: the optimizer would push such a filter below the parse and evaluate the
+    whole parse twice per record.
+    """
+    judged = _judged(df, value_col, layout, keep)
+    fields = [*keep, *[name for name, _ in layout]]
+    one = F.array(F.struct(*[F.col(c) for c in fields]))
+    return judged.select(F.inline(F.when(F.col("reason").isNull(), one)))
+
+
+def parse_behavior(df: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
+    """``user_id,item_id,category_id,behavior,ts_s`` -> reason, user_id, ..., ts_s."""
+    return parse_csv(df, value_col, BEHAVIOR_LAYOUT, keep)
+
+
+def parse_login(df: DataFrame, keep: list[str], value_col: str = "line") -> DataFrame:
+    """``user_id,ip,status,ts_s`` -> reason, user_id, ip, status, ts_s."""
+    return parse_csv(df, value_col, LOGIN_LAYOUT, keep)
 
 
-def parse_behavior(value: Column) -> Column:
-    """``user_id,item_id,category_id,behavior,ts_s`` -> struct(reason, user_id, ..., ts_s)."""
-    return _parse(value, BEHAVIOR_LAYOUT)
+def accepted_behaviors(df: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
+    return accepted_csv(df, value_col, BEHAVIOR_LAYOUT, keep)
 
 
-def parse_login(value: Column) -> Column:
-    """``user_id,ip,status,ts_s`` -> struct(reason, user_id, ip, status, ts_s)."""
-    return _parse(value, LOGIN_LAYOUT)
+def accepted_login_lines(df: DataFrame, keep: list[str], value_col: str = "line") -> DataFrame:
+    return accepted_csv(df, value_col, LOGIN_LAYOUT, keep)

@@ -16,6 +16,7 @@ from eventlens.functions.parsing import (
     REASON_BAD_NUMBER,
     REASON_NULL,
     REASON_TOO_FEW_FIELDS,
+    accepted_behaviors,
     parse_behavior,
 )
 from eventlens.functions.timecols import event_time as to_event_time
@@ -33,22 +34,19 @@ EVENT_COLUMNS = ["offset", "partition", "user_id", "item_id", "category_id", "be
 
 def parsed_records(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Feed rows with the parse result flattened: reason (null = accepted) and typed fields."""
-    extra = extra or []
-    return feed.select(
-        "offset", "partition", *extra, parse_behavior(F.col("value")).alias("p")
-    ).select("offset", "partition", *extra, "p.*")
+    return parse_behavior(feed, ["offset", "partition", *(extra or [])])
 
 
 def accepted_events(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Accepted records, one row per (partition, offset), with typed fields."""
-    rows = parsed_records(feed, extra).where(F.col("reason").isNull()).drop("reason")
+    rows = accepted_behaviors(feed, ["offset", "partition", *(extra or [])])
     return drop_landing_copies(rows)
 
 
 def page_views(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Accepted records whose behaviour is exactly ``pv`` (case-sensitive, unquoted)."""
-    rows = parsed_records(feed, extra).where(F.col("reason").isNull() & (F.col("behavior") == VIEW))
-    return drop_landing_copies(rows.drop("reason"))
+    rows = accepted_behaviors(feed, ["offset", "partition", *(extra or [])]).where(F.col("behavior") == VIEW)
+    return drop_landing_copies(rows)
 
 
 def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
-    rows = feed.select("partition", "offset", "value", parse_behavior(F.col("value"))["reason"].alias("reason"))
+    rows = parsed_records(feed, ["value"]).select("partition", "offset", "value", "reason")
     return drop_landing_copies(rows.where(F.col("reason").isNotNull()))
 
 
@@ -114,10 +112,8 @@ def feed_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counters of the topic, one row per metric."""
     feed = read_table(spark, data_dir, "behavior_feed")
     rows = feed.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows").alias("metric"), "n")
-    records = drop_landing_copies(
-        feed.select("partition", "offset", "value", parse_behavior(F.col("value"))["reason"].alias("reason"),
-                    parse_behavior(F.col("value"))["behavior"].alias("behavior"))
-    )
+    records = drop_landing_copies(parsed_records(feed, ["value"]).select("partition", "offset", "value", "reason",
+                                                                         "behavior"))
     counts = records.agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.parsing import parse_login
+from eventlens.functions.parsing import accepted_login_lines, parse_login
 from eventlens.functions.render import alert_message
 from eventlens.functions.timecols import utc_day
 from eventlens.operators.arrival import prior_max
@@ -28,12 +28,11 @@ LOGIN_COLUMNS = ["line_id", "user_id", "ip", "status", "ts_s"]
 
 
 def parsed_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    extra = extra or []
-    return lines.select("line_id", *extra, parse_login(F.col("line")).alias("p")).select("line_id", *extra, "p.*")
+    return parse_login(lines, ["line_id", *(extra or [])])
 
 
 def accepted_logins(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    return parsed_lines(lines, extra).where(F.col("reason").isNull()).drop("reason")
+    return accepted_login_lines(lines, ["line_id", *(extra or [])])
 
 
 def ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,7 @@ def ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login line the strict parser refuses, with the reason."""
     lines = read_table(spark, data_dir, "login_lines")
-    return lines.select("line_id", "line", parse_login(F.col("line"))["reason"].alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return parsed_lines(lines, ["line"]).where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
 
 
 def failures(logins: DataFrame) -> DataFrame:

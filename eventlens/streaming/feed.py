@@ -34,9 +34,7 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
             (F.col("batch") != str(batch_id)) & F.col("received_at").between(span["lo"], span["hi"])
         ).select("partition", "offset")
         records = records.join(seen, ["partition", "offset"], "left_anti")
-    parsed = records.select(
-        "partition", "offset", "received_at", "value", parse_behavior(F.col("value")).alias("p")
-    ).select("partition", "offset", "received_at", "value", "p.*")
+    parsed = parse_behavior(records, ["partition", "offset", "received_at", "value"])
     parsed = parsed.checkpoint(eager=True)
     folders.write(parsed.select("partition", "offset", "received_at"), "keys", batch_id)
     folders.write(

@@ -48,9 +48,7 @@ class LoginAlertStream:
         if prev is not None:
             row = self.folders.read("progress", PROGRESS_SCHEMA, prev).first()
             carried = row["max_ts"] if row else None
-        parsed = batch.select(
-            "line_id", "received_at", "line", parse_login(F.col("line")).alias("p")
-        ).select("line_id", "received_at", "line", "p.*").checkpoint(eager=True)
+        parsed = parse_login(batch, ["line_id", "received_at", "line"]).checkpoint(eager=True)
         self.folders.write(parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
                            "quarantine", batch_id)
         logins = parsed.where(F.col("reason").isNull()).select("line_id", "received_at", "user_id", "status", "ts_s")
