@@ -27,7 +27,7 @@ from eventlens.operators.cells import (
     visible_versions,
     with_version,
 )
-from eventlens.session import new_run_dir
+from eventlens.session import ensure_checkpoint_dir, new_run_dir
 from eventlens.sources.cellstore import CellStore
 from eventlens.sources.tables import read_table
 
@@ -62,7 +62,10 @@ def _judged(spark: SparkSession, data_dir: str, ops: list[str], rows: list[str]
         mutations = mutations.where(F.col("table_name") == table)
     if rows is not None:
         mutations = mutations.where(F.col("row_key").isin(rows))
-    return judge(with_version(mutations), catalog), catalog
+    # the judged log feeds several branches (puts, markers, modifies, refusals): write it
+    # once to the checkpoint folder instead of re-reading and re-judging it per branch
+    ensure_checkpoint_dir(spark)
+    return judge(with_version(mutations), catalog).checkpoint(eager=True), catalog
 
 
 def _scan(stored: DataFrame) -> DataFrame:

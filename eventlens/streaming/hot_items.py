@@ -52,12 +52,13 @@ class HotItemsStream:
     """State and outputs of one hot-items stream under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame | None = None,
-                 delay_s: int = WATERMARK_DELAY_S, n: int = 5):
+                 delay_s: int = WATERMARK_DELAY_S, n: int = 5, land_typed: bool = True):
         self.spark = spark
         self.root = root
         self.folders = BatchFolders(spark, root + "/state")
         self.delay_s = delay_s
         self.n = n
+        self.land_typed = land_typed
         self.cells = None
         if catalog is not None:
             self.cells = CellStore(spark, root + "/cells")
@@ -73,7 +74,7 @@ class HotItemsStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prev, carried = self._carried_max(batch_id)
-        events = land_batch(batch, batch_id, self.folders)
+        events = land_batch(batch, batch_id, self.folders, self.land_typed)
         seed = F.lit(carried).cast("bigint")
         marked = prior_max(
             events.select("partition", "offset", "received_at", "item_id", "behavior", "ts_s"),
@@ -167,10 +168,11 @@ class HotItemsStream:
 
 
 def run(spark: SparkSession, source: DataFrame, root: str, catalog: DataFrame | None = None,
-        close_at_end: bool = True) -> HotItemsStream:
+        close_at_end: bool = True, land_typed: bool = True) -> HotItemsStream:
     """Run the stream over everything available in ``source`` (landed-shape records) and
-    stop; a later call with the same ``root`` resumes from the checkpoint."""
-    job = HotItemsStream(spark, root, catalog)
+    stop; a later call with the same ``root`` resumes from the checkpoint.  With
+    ``land_typed`` the accepted events are also appended to the typed ``events`` table."""
+    job = HotItemsStream(spark, root, catalog, land_typed=land_typed)
     query = (
         source.writeStream.foreachBatch(job.process)
         .option("checkpointLocation", root + "/checkpoint")
@@ -184,10 +186,10 @@ def run(spark: SparkSession, source: DataFrame, root: str, catalog: DataFrame |
 
 
 def _run_over_feed(spark: SparkSession, data_dir: str, with_cells: bool = False,
-                   close_at_end: bool = True) -> HotItemsStream:
+                   close_at_end: bool = True, land_typed: bool = False) -> HotItemsStream:
     catalog = admin.catalog(admin.replay(read_table(spark, data_dir, "table_admin_log"))) if with_cells else None
     return run(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "hot_items_stream"),
-               catalog, close_at_end)
+               catalog, close_at_end, land_typed)
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +219,7 @@ def late_view_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table landed by the stream: each accepted record once."""
-    return _run_over_feed(spark, data_dir).landed()
+    return _run_over_feed(spark, data_dir, land_typed=True).landed()
 
 
 def hot_items_cell_sink(spark: SparkSession, data_dir: str) -> DataFrame:
