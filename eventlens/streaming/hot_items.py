@@ -79,7 +79,7 @@ class HotItemsStream:
         marked = prior_max(
             events.select("partition", "offset", "received_at", "item_id", "behavior", "ts_s"),
             ARRIVAL_ORDER, "ts_s", "prior_max_ts", seed=seed,
-        ).withColumn("watermark_s", F.col("prior_max_ts") - F.lit(self.delay_s))
+        ).withColumn("watermark_s", F.col("prior_max_ts") - F.lit(self.delay_s)).checkpoint(eager=True)
         views = marked.where(F.col("behavior") == VIEW).select(
             "partition", "offset", "item_id", "ts_s", "watermark_s",
             F.explode(window_ends(F.col("ts_s"))).alias("window_end_s"),
@@ -91,7 +91,7 @@ class HotItemsStream:
         self.folders.write(late, "late_views", batch_id)
         batch_counts = views.where(~late_pair).groupBy("window_end_s", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
 
-        batch_max = events.agg(F.max("ts_s")).first()[0]
+        batch_max = marked.agg(F.max("ts_s")).first()[0]
         top = [v for v in (carried, batch_max) if v is not None]
         new_max = max(top) if top else None
         open_before = self.folders.read("open", COUNTS_SCHEMA, prev) if prev is not None else \
@@ -110,7 +110,7 @@ class HotItemsStream:
         self.folders.write(self.spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), "progress", batch_id)
 
     def _emit(self, closed: DataFrame, batch_id: str) -> None:
-        ranked = rank_items(closed, self.n)
+        ranked = rank_items(closed, self.n).checkpoint(eager=True)
         self.folders.write(closed, "counts", batch_id)
         self.folders.write(ranked, "ranks", batch_id)
         reports = render_reports(ranked)
