@@ -1,7 +1,7 @@
 """Text renderings of results: ranking reports, count labels, alert messages, (key,count) lines.
 
-The literal texts below are the output formats users of the original jobs parse, so they
-are kept exactly; the colons are full-width (U+FF1A).
+The literal texts below are output formats that downstream consumers parse, so they are
+kept exactly; the colons are full-width (U+FF1A).
 """
 
 from __future__ import annotations

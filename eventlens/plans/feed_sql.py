@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs, over the tables as named views.
+"""Expected results of the feed jobs stated in SQL (DuckDB dialect), over the tables as views.
 
 Each constant states in plain SQL what the Spark job of the same name returns; the tests
 run both and compare.  ``FEED_CTES`` holds the shared steps: one row per record, the

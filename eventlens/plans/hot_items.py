@@ -84,8 +84,9 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, out_dir: str) -> None:
-    """Write reports as text, one report per record, ordered by window."""
-    reports.orderBy("window_end_ms").select("report").write.mode("overwrite").text(out_dir)
+    """Write reports as text, one report per record, ordered by window; ``out_dir`` must
+    not exist yet (nothing is overwritten)."""
+    reports.orderBy("window_end_ms").select("report").write.mode("errorifexists").text(out_dir)
 
 
 def run_hot_items_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the hot-items jobs; see ``feed_sql`` for the shared steps."""
+"""Expected results of the hot-items jobs stated in SQL (DuckDB dialect); see ``feed_sql`` for the shared steps."""
 
 from eventlens.plans.feed_sql import FEED_CTES
 

@@ -38,9 +38,9 @@ def line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_line_count(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the ``(line,count)`` lines to ``out_dir`` and return the counts."""
+    """Write the ``(line,count)`` lines to a new folder ``out_dir`` and return the counts."""
     result = line_count_job(spark, data_dir)
-    result.select("text").write.mode("overwrite").text(out_dir)
+    result.select("text").write.mode("errorifexists").text(out_dir)
     return result
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text-file jobs, over ``word_lines`` as a view."""
+"""Expected results of the text-file jobs stated in SQL (DuckDB dialect), over ``word_lines`` as a view."""
 
 TEXT_SCAN = "SELECT file_name, line_no, line FROM word_lines"
 

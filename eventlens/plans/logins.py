@@ -107,9 +107,9 @@ def login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_login_fail_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write alert messages as text lines to ``out_dir`` and return the alerts."""
+    """Write alert messages as text lines to a new folder ``out_dir`` and return the alerts."""
     alerts = login_fail_alerts(spark, data_dir)
-    alerts.select("message").write.mode("overwrite").text(out_dir)
+    alerts.select("message").write.mode("errorifexists").text(out_dir)
     return alerts
 
 

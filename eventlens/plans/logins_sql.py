@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the login jobs, over ``login_lines`` as a view."""
+"""Expected results of the login jobs stated in SQL (DuckDB dialect), over ``login_lines`` as a view."""
 
 LOGIN_CTES = r"""
 split AS (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM login_lines),

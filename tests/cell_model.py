@@ -1,5 +1,5 @@
-"""A plain-Python, one-mutation-at-a-time model of the cell store, used as the oracle for
-the Spark cell jobs.  It follows the written rules literally and makes no attempt at speed."""
+"""A plain-Python, one-mutation-at-a-time model of the cell store, used as the expected
+result of the Spark cell jobs.  It follows the written rules literally and makes no attempt at speed."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL on the sf0.01 tables."""
+"""Every batch job against the SQL statement of its result, on the sf0.01 tables."""
 
 from __future__ import annotations
 

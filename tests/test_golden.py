@@ -10,7 +10,7 @@ from eventlens.plans.hot_items import item_counts, rank_items, render_reports
 from eventlens.plans.lines import line_counts
 from eventlens.plans.logins import alerts_of, bursts_of, fail_sequences
 
-# Login log shipped with the original job: users 1 and 3, all failures.
+# A ten-line login sample: users 1 and 3, failures only.
 SHIPPED_LOGINS = [
     (1, 1558430842), (1, 1558430843), (1, 1558430844), (3, 1558430845), (1, 1558430846),
     (1, 1558430847), (3, 1558430848), (1, 1558430849), (3, 1558430850), (1, 1558430851),
@@ -67,7 +67,7 @@ def test_hot_user_chunks_match_plain_lead(spark):
 
 B = 1511654400  # 2017-11-26 00:00:00 UTC
 
-# user, item, category, behaviour, seconds after B
+# made up for the test: user, item, category, behaviour, seconds after B
 BEHAVIOR_FIXTURE = [
     (1, 10, 1, "pv", 0), (1, 10, 1, "pv", 10), (2, 20, 1, "pv", 20), (3, 30, 2, "pv", 30),
     (4, 40, 2, "pv", 40), (5, 50, 3, "pv", 50), (6, 60, 3, "pv", 60), (6, 60, 3, "buy", 70),
@@ -130,3 +130,17 @@ def test_whole_line_keys(spark):
     got = {r.line: r.cnt for r in line_counts(df).collect()}
     assert got == {"cai": 5, "le": 2, "min": 3, "a b": 1, "a": 1, "A": 1, "a,b": 1, "": 1,
                    "tavo\r": 1, " tavo": 1}
+
+
+def test_text_jobs_write_new_folders(spark, sf0001, tmp_path):
+    from eventlens.plans.hot_items import run_hot_items_report
+    from eventlens.plans.lines import run_line_count
+
+    out = str(tmp_path / "reports")
+    written = run_hot_items_report(spark, sf0001, out).collect()
+    assert written and all(r.value.startswith("======") for r in written if r.value.startswith("="))
+    counts = run_line_count(spark, sf0001, str(tmp_path / "lines"))
+    texts = spark.read.option("lineSep", "\n").text(str(tmp_path / "lines")).collect()
+    assert len(texts) == counts.count()
+    with pytest.raises(Exception):
+        run_line_count(spark, sf0001, str(tmp_path / "lines"))

@@ -1,7 +1,7 @@
 """Streams over several micro-batches, across a restart, and with a replayed batch.
 
 The input tables are split by arrival time into files that the file source reads one per
-micro-batch; results must equal the reference SQL, whatever the batch boundaries.
+micro-batch; results must equal the SQL statements of the results, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -86,7 +86,10 @@ def test_hot_items_restart_and_replay(spark, sf001, con):
     order_mtimes(files)
     restore = hide(files[2:])
     root = scratch + "/run"
-    src = lambda: stream_table(spark, scratch, "behavior_feed", max_files_per_trigger=1)
+
+    def src():
+        return stream_table(spark, scratch, "behavior_feed", max_files_per_trigger=1)
+
     stream_hot.run(spark, src(), root, close_at_end=False)
     restore()
     stream_hot.run(spark, src(), root, close_at_end=False)
@@ -106,7 +109,10 @@ def test_login_alerts_restart_and_replay(spark, sf001, con):
     order_mtimes(files)
     restore = hide(files[3:])
     root = scratch + "/run"
-    src = lambda: stream_table(spark, scratch, "login_lines", max_files_per_trigger=1)
+
+    def src():
+        return stream_table(spark, scratch, "login_lines", max_files_per_trigger=1)
+
     stream_logins.run(spark, src(), root)
     restore()
     replay_last_batch(root)
@@ -121,7 +127,10 @@ def test_line_count_stream_restart(spark, sf001, con):
     order_mtimes(files)
     restore = hide(files[2:])
     root = scratch + "/run"
-    src = lambda: stream_table(spark, scratch, "word_lines", max_files_per_trigger=1)
+
+    def src():
+        return stream_table(spark, scratch, "word_lines", max_files_per_trigger=1)
+
     stream_lines.running_line_counts(spark, src(), root)
     restore()
     replay_last_batch(root)
@@ -137,7 +146,10 @@ def test_cell_sink_replay(spark, sf001):
     order_mtimes(files)
     catalog = admin.catalog(admin.replay(read_table(spark, sf001, "table_admin_log")))
     root = scratch + "/run"
-    src = lambda: stream_table(spark, scratch, "cell_mutations", max_files_per_trigger=1)
+
+    def src():
+        return stream_table(spark, scratch, "cell_mutations", max_files_per_trigger=1)
+
     stream_cells.run(spark, src(), catalog, root)
     replay_last_batch(root)
     store = stream_cells.run(spark, src(), catalog, root)
