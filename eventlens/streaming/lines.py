@@ -10,6 +10,22 @@ from eventlens.sources.tables import stream_table
 from eventlens.streaming.state import BatchFolders
 
 
+def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Plain text files in ``folder`` as a stream of (file_name, line_no, line).
+
+    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch; the source
+    log in the checkpoint records which files were read.  Line numbers come from each
+    file's own line order (a whole file is read by one task).
+    """
+    raw = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+    )
+    lines = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def copy_lines(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Stream lines into a Parquet folder with the exactly-once file sink.
 

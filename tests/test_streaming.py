@@ -157,3 +157,15 @@ def test_cell_sink_replay(spark, sf001):
     _, got = spark_rows(_scan(store.stored()))
     _, want = spark_rows(cell_store_apply(spark, sf001))
     assert got == want and sum(got.values()) > 0
+
+
+def test_text_file_stream(spark, tmp_path):
+    src = tmp_path / "inbox"
+    src.mkdir()
+    # made up for the test: two small uploaded files
+    (src / "a.txt").write_text("min\ncai\nmin\n\n tavo")
+    (src / "b.txt").write_text("le\ncai")
+    lines = stream_lines.copy_lines(spark, stream_lines.read_text_stream(spark, str(src)), str(tmp_path / "run"))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [("a.txt", 1, "min"), ("a.txt", 2, "cai"), ("a.txt", 3, "min"), ("a.txt", 4, ""),
+                   ("a.txt", 5, " tavo"), ("b.txt", 1, "le"), ("b.txt", 2, "cai")]
