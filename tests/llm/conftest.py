@@ -1,0 +1,11 @@
+"""Checkpoints of these tests go to a scratch folder when the session names none."""
+
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def checkpoints(request, tmp_path_factory):
+    if "spark" in request.fixturenames:
+        context = request.getfixturevalue("spark").sparkContext
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
