@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import component_roots
-from eventlens.llm.text import map_texts, read, unused_name
+from eventlens.llm.text import map_texts, read, row_hash, unused_name
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -150,7 +150,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, radiu
     rows that are equal in every column count as one.
     """
     row = unused_name(docs, "row")
-    hashed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    hashed = docs.withColumn(row, row_hash(docs))
     groups = near_duplicates(hashed, shingle, radius, row, text)
     stays = groups.select(F.col("component_id").alias(row)).distinct()
     return hashed.join(stays, row, "left_semi").dropDuplicates([row]).drop(row)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import new_run_dir
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -56,3 +58,16 @@ def unused_name(frame: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def row_hash(frame: DataFrame) -> Column:
+    """A long that tells rows apart by all their columns; it is never null."""
+    return F.xxhash64(*(F.col(f"`{c}`") for c in frame.columns))
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame``, written as a table in the shared work folder and read from there: lineage
+    ends here, and the optimizer knows the size."""
+    folder = new_run_dir(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
