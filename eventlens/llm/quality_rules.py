@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.logistic import fit_logistic, sigmoid
 from eventlens.llm.text import labelled_sample, map_texts, read, unused_name
 
 # Labelled documents that the classifier learns from, at most.
@@ -84,11 +85,7 @@ class Classifier:
 
     def probability(self, text: bytes, words: list[bytes]) -> float:
         evidence = sum(float(w[b].mean()) for w, b in zip((self.words, self.characters), buckets(text, words), strict=True) if len(b))
-        return float(_sigmoid(self.slope * evidence + self.offset))
-
-
-def _sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+        return float(sigmoid(self.slope * evidence + self.offset))
 
 
 def rates(text: bytes) -> tuple[bytes, bytes]:
@@ -116,27 +113,14 @@ def fit(examples: list[tuple[bytes, bytes, int]], steps: int = 60) -> Classifier
     squares, offset = np.full_like(weights, 1e-12), 0.0
     for _ in range(steps):
         evidence = np.bincount(row, weights[bucket] * share, len(rows)) + offset
-        error = (_sigmoid(evidence) - labels[rows]) / len(rows)
+        error = (sigmoid(evidence) - labels[rows]) / len(rows)
         gradient = np.bincount(bucket, error[row] * share, len(weights)).astype(np.float32)
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)
         offset -= 2.0 * error.sum()
     evidence = np.array([weights[i] @ s for i, s in zip(ids, shares, strict=True)])
     test = held if held.any() else ~held
-    return Classifier(*np.split(weights, 2), *_line(evidence[test], labels[test]))
-
-
-def _line(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of a logistic regression by Newton's method; smoothed labels and a
-    small penalty keep them finite where evidence separates the labels."""
-    good, bad = labels.sum(), len(labels) - labels.sum()
-    target = np.where(labels > 0, (good + 1) / (good + 2), 1 / (bad + 2))
-    x, found = np.stack([evidence, np.ones_like(evidence)], 1), np.zeros(2)
-    for _ in range(steps):
-        p = _sigmoid(x @ found)
-        curvature = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        found = found - np.clip(np.linalg.solve(curvature, x.T @ (p - target) + 1e-3 * found), -5, 5)
-    return float(found[0]), float(found[1])
+    return Classifier(*np.split(weights, 2), *map(float, fit_logistic(evidence[test], labels[test])))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id", text: str = "text") -> Classifier:
