@@ -213,13 +213,15 @@ def encoded(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "
     return map_texts(docs, work, "ids array<int>, decoded string", key, text)
 
 
-def digests(docs: DataFrame, model_file: str) -> DataFrame:
-    """Number of ids of each document, with digests of the ids and of the decoded text."""
-    return encoded(docs, model_file).select(
-        "doc_id",
+def digests(found: DataFrame, *more: str, key: str = "doc_id") -> DataFrame:
+    """Number of ids of each encoded document, with digests of the ids and of the decoded text,
+    by which two runs can be compared; then the columns named in ``more``."""
+    return found.select(
+        key,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
@@ -229,4 +231,4 @@ def model_path(folder: str | None = None) -> str:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return digests(read(spark, data_dir, "documents"), model_path())
+    return digests(encoded(read(spark, data_dir, "documents"), model_path()))

@@ -52,7 +52,7 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "", "y"), (2, "a b", "z"), (2, "a b", "z")], "doc_id long, text string, ids string")
     found = sorted((r.doc_id or 0, len(r.ids), r.decoded) for r in sp.encoded(docs, sp.model_path()).collect())
     assert found == [(0, 1, ""), (1, 1, ""), (2, 3, "a b"), (2, 3, "a b")]
-    assert sp.digests(docs.limit(0), sp.model_path()).count() == 0
+    assert sp.digests(sp.encoded(docs.limit(0), sp.model_path())).count() == 0
 
 
 def test_real_words(both, spark, sf001):
