@@ -6,9 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Seconds from the epoch, either way, up to which every derived time fits its type: a
+# microsecond timestamp holds some 292,000 years.
+MOST_SECONDS = 2**63 // 10**6 - 10**6
+
+
+def is_usual_time(ts_s: Column) -> Column:
+    """Whether times can be computed from ``ts_s``.  Any 64-bit number parses as a time; the
+    few beyond this bound get null times and lie in no window."""
+    return ts_s.between(-MOST_SECONDS, MOST_SECONDS)
+
+
 def event_time(ts_s: Column) -> Column:
-    """The instant ``ts_s`` seconds after the epoch (a TIMESTAMP, i.e. an instant)."""
-    return F.timestamp_seconds(ts_s)
+    """The instant ``ts_s`` seconds after the epoch (a TIMESTAMP, i.e. an instant), or null."""
+    return F.when(is_usual_time(ts_s), F.timestamp_seconds(ts_s))
+
+
+def event_millis(ts_s: Column) -> Column:
+    """Milliseconds after the epoch, or null."""
+    return F.when(is_usual_time(ts_s), ts_s * 1000)
 
 
 def utc_wall_time(ts_s: Column) -> Column:

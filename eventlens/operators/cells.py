@@ -21,12 +21,10 @@ string ordering): a trailing space makes another key.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from eventlens.operators.joins import bounded_broadcast
 from eventlens.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -53,7 +51,7 @@ def judge(mutations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``reason`` (null when accepted), checked in order: no_table, empty_row_key,
     no_family (puts only, case-sensitive), null_value (put and modify)."""
     tables = catalog.groupBy("table_name").agg(F.collect_set("family").alias("_families"))
-    joined = mutations.join(bounded_broadcast(tables), "table_name", "left")
+    joined = mutations.join(tables, "table_name", "left")
     has_family = F.coalesce(F.array_contains("_families", F.col("family")), F.lit(False))
     reason = (
         F.when(F.col("_families").isNull(), F.lit(NO_TABLE))
@@ -77,53 +75,77 @@ def as_stored(accepted: DataFrame) -> DataFrame:
     )
 
 
-_MODIFY_WRITES = StructType([
-    StructField("table_name", StringType()), StructField("row_key", StringType()),
-    StructField("family", StringType()), StructField("qualifier", StringType()),
-    StructField("version", LongType()), StructField("value", StringType()),
-    StructField("op", StringType()), StructField("seq", LongType()),
-])
-
-
-def _fold_row(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one row's log in write order and emit the versions its modifies write."""
-    events = events.sort_values("seq", kind="stable")
-    newest: dict[tuple, int] = {}
-    hidden_upto = None
-    out = []
-    for op, fam, qual, version, value, seq, table, row in zip(
-        events["op"], events["family"], events["qualifier"], events["version"], events["value"],
-        events["seq"], events["table_name"], events["row_key"],
-    ):
-        if op == PUT:
-            cell = (fam, qual)
-            prev = newest.get(cell)
-            newest[cell] = version if prev is None else max(prev, version)
-        elif op == DELETE_ROW:
-            hidden_upto = version if hidden_upto is None else max(hidden_upto, version)
-        else:
-            for cell, top in list(newest.items()):
-                if hidden_upto is None or top > hidden_upto:
-                    out.append((table, row, cell[0], cell[1], int(version), value, PUT, int(seq)))
-                    newest[cell] = max(top, version)
-    return pd.DataFrame(out, columns=[f.name for f in _MODIFY_WRITES.fields])
+_MODIFY_WRITES = (
+    "table_name string, row_key string, family string, qualifier string, version bigint, "
+    "value string, op string, seq bigint"
+)
+ROW = ["table_name", "row_key"]
+# Write ids in one span, within which a row's modifies are compared with its puts one by one.
+SPAN = 10_000
+
+
+def _replay_cell(turns: pa.Table) -> pa.Table:
+    """The versions that a row's modifies write into one of its cells, in their order."""
+    newest, out = None, []
+    # Puts of a turn come before its modify, which alone has a version to write.
+    for turn in sorted(turns.to_pylist(), key=lambda t: (t["turn"], t["version"] is not None)):
+        if turn["version"] is None:
+            newest = turn["top"] if newest is None else max(newest, turn["top"])
+        elif newest is not None and (turn["hidden_upto"] is None or newest > turn["hidden_upto"]):
+            out.append(turn)
+            newest = max(newest, turn["version"])
+    names = ["table_name", "row_key", "family", "qualifier", "version", "value", "op", "seq"]
+    return pa.Table.from_pylist(out, turns.schema).select(names)
+
+
+def _numbered_modifies(mods: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Number each row's modifies from 0 (``turn``), with the highest version deleted before."""
+    marks = mods.withColumn("deleted", F.lit(None).cast("bigint")).unionByName(
+        deletes.select(*ROW, F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"), "seq", F.col("version").alias("deleted"))
+    )
+    earlier = Window.partitionBy(*ROW).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return marks.select(
+        "*", F.count("version").over(earlier).alias("turn"), F.max("deleted").over(earlier).alias("hidden_upto")
+    ).where("version is not null").drop("deleted")
+
+
+def _put_turns(puts: DataFrame, mods: DataFrame) -> DataFrame:
+    """Per cell and turn, the highest version put since the modify before.
+
+    Counting the modifies before each put goes by spans of write ids: those of earlier spans
+    are summed up per span, those of its own are looked through.
+    """
+    span = F.floor(F.col("seq") / SPAN).alias("span")
+    own = mods.groupBy(*ROW, span).agg(F.collect_list("seq").alias("own"))
+    spans = puts.select(*ROW, span).distinct().join(own, [*ROW, "span"], "full").withColumn("own", F.coalesce("own", F.array().cast("array<bigint>")))
+    earlier = Window.partitionBy(*ROW).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("before", F.coalesce(F.sum(F.size("own")).over(earlier), F.lit(0)))
+    turn = F.col("before") + F.size(F.filter("own", lambda s: s < F.col("seq")))
+    return (
+        puts.select(*CELL, "version", "seq", span).join(spans, [*ROW, "span"])
+        .groupBy(*CELL, turn.alias("turn")).agg(F.max("version").alias("top"))
+    )
 
 
 def expand_modifies(stored: DataFrame, modifies: DataFrame) -> DataFrame:
     """Materialise modifies as put rows.
 
     ``stored`` holds puts and delete markers (stored layout); ``modifies`` the accepted
-    modify mutations (with ``v``).  Only rows that are modified are replayed, and only
-    their log up to the last modify, grouped per row.
+    modify mutations (with ``v``).  Between two modifies of a row only the highest version
+    of a cell matters, so puts are reduced to that first, by an aggregate that combines on
+    the map side.  Then each cell is replayed by itself: a group holds one record per modify
+    of the row, however many puts the row has.
     """
-    mods = modifies.select(
-        "table_name", "row_key", F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"), F.col("v").alias("version"), "value",
-        F.lit(MODIFY).alias("op"), F.col("mutation_id").alias("seq"),
+    mods = modifies.select(*ROW, F.col("v").alias("version"), "value", F.col("mutation_id").alias("seq"))
+    log = stored.join(mods.select(*ROW).distinct(), ROW, "left_semi")
+    turns = _put_turns(log.where(F.col("op") == PUT), mods)
+    cells = turns.groupBy(*CELL).agg(F.min("turn").alias("first"))
+    writes = (
+        cells.join(_numbered_modifies(mods, log.where(F.col("op") == DELETE_ROW)), ROW)
+        .where("turn >= first")
+        .select(*CELL, "version", "value", F.lit(PUT).alias("op"), "seq", "turn", "hidden_upto")
     )
-    last_modify = mods.groupBy("table_name", "row_key").agg(F.max("seq").alias("_last"))
-    before = stored.join(last_modify, ["table_name", "row_key"]).where(F.col("seq") < F.col("_last")).drop("_last")
-    return before.unionByName(mods).groupBy("table_name", "row_key").applyInPandas(_fold_row, _MODIFY_WRITES)
+    return writes.unionByName(turns, allowMissingColumns=True).groupBy(*CELL).applyInArrow(_replay_cell, _MODIFY_WRITES)
 
 
 def apply_log(judged: DataFrame, with_deletes: bool = True, with_modifies: bool = True) -> DataFrame:
@@ -173,7 +195,7 @@ def retained_versions(versions: DataFrame, catalog: DataFrame, keep_seq: bool =
     ranked = per_version.withColumn(
         "n", F.row_number().over(Window.partitionBy(*CELL).orderBy(F.col("version").desc()))
     ).where(F.col("n") <= cap)
-    return ranked.join(bounded_broadcast(limits), ["table_name", "family"]).where(
+    return ranked.join(limits, ["table_name", "family"]).where(
         F.col("n") <= F.col("max_versions")
     ).select(*CELL, "version", "value", F.col("n").cast("int").alias("n"), *(["seq"] if keep_seq else []))
 

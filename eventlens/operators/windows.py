@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import floor_to
+from eventlens.functions.timecols import floor_to, is_usual_time
 
 HOUR_S = 3600
 FIVE_MINUTES_S = 300
 
 
 def window_ends(ts_s: Column, size_s: int = HOUR_S, slide_s: int = FIVE_MINUTES_S) -> Column:
-    """Array of the ends (in seconds) of every window containing ``ts_s``."""
+    """Array of the ends (in seconds) of every window containing ``ts_s``; null if none can."""
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     base = floor_to(ts_s, slide_s)
-    return F.sequence(base + F.lit(slide_s), base + F.lit(size_s), F.lit(slide_s).cast("bigint"))
+    return F.when(is_usual_time(ts_s), F.sequence(base + F.lit(slide_s), base + F.lit(size_s), F.lit(slide_s).cast("bigint")))
 
 
 def assign_windows(

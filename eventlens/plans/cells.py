@@ -49,6 +49,13 @@ def cell_admin_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(spark, data_dir)
 
 
+def cell_admin_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the admin log into the catalog of a new cell store, and read it from there."""
+    store = CellStore(spark, new_run_dir(spark, "cell_admin"))
+    store.write_catalog(_catalog(spark, data_dir))
+    return store.catalog()
+
+
 def cell_admin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every administration command, replayed in order."""
     return admin.outcomes(admin.replay(read_table(spark, data_dir, "table_admin_log")))

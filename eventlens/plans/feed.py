@@ -19,6 +19,7 @@ from eventlens.functions.parsing import (
     accepted_behaviors,
     parse_behavior,
 )
+from eventlens.functions.timecols import event_millis, is_usual_time
 from eventlens.functions.timecols import event_time as to_event_time
 from eventlens.operators.arrival import prior_max
 from eventlens.operators.dedup import drop_landing_copies
@@ -75,7 +76,7 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(
         "partition", "offset", "ts_s",
         to_event_time(F.col("ts_s")).alias("event_time"),
-        (F.col("ts_s") * 1000).alias("event_ms"),
+        event_millis(F.col("ts_s")).alias("event_ms"),
     )
 
 
@@ -96,7 +97,7 @@ def with_arrival_watermark(events: DataFrame, delay_s: int = WATERMARK_DELAY_S)
 
 def late_records(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Accepted records at or behind the watermark at their arrival."""
-    events = accepted_events(feed, ["received_at"]).select(
+    events = accepted_events(feed, ["received_at"]).where(is_usual_time(F.col("ts_s"))).select(
         "partition", "offset", "received_at", "behavior", "ts_s"
     )
     return with_arrival_watermark(events, delay_s).where(F.col("ts_s") <= F.col("watermark_s"))
@@ -169,8 +170,9 @@ def arrival_lag_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
     ``percentile_approx`` keeps a mergeable quantile sketch per group (partial on the map
     side), with relative rank error 1/accuracy.
     """
-    events = accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"])
-    lag = (F.unix_micros("received_at") / F.lit(1e6)) - F.col("ts_s").cast("double")
+    events = accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"]).where(is_usual_time(F.col("ts_s")))
+    # Subtracting whole microseconds first keeps each lag exact.
+    lag = (F.unix_micros("received_at") - F.col("ts_s") * 1_000_000) / F.lit(1e6)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99, 0.999], accuracy)
     return events.groupBy("behavior").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
         "behavior", "records",

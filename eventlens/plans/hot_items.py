@@ -22,6 +22,7 @@ from eventlens.functions.timecols import floor_to
 from eventlens.operators.ranking import top_n, top_n_per_group
 from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, windowed_counts
 from eventlens.plans.feed import VIEW, accepted_events, page_views
+from eventlens.session import ensure_checkpoint_dir, new_run_dir
 from eventlens.sources.tables import read_table
 
 TOP_N = 5
@@ -89,6 +90,15 @@ def write_reports(reports: DataFrame, out_dir: str) -> None:
     reports.orderBy("window_end_ms").select("report").write.mode("errorifexists").text(out_dir)
 
 
+def hot_items_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the whole feed, write the reports to a new folder of the shared work folder, and
+    return them as rows."""
+    ensure_checkpoint_dir(spark)
+    reports = hot_items_report(spark, data_dir).checkpoint()
+    write_reports(reports, new_run_dir(spark, "hot_items_report"))
+    return reports
+
+
 def run_hot_items_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The batch ranking job: write every window's report to ``out_dir`` and return them."""
     reports = hot_items_report(spark, data_dir)
@@ -146,24 +156,20 @@ def top_viewers_per_window(spark: SparkSession, data_dir: str, n: int = 3) -> Da
 def window_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, distinct users and distinct items per sliding hour window.
 
-    Distinct counts are exact: per 5-minute pane the distinct users and items are
-    collected once, fanned out to the 12 windows, and de-duplicated again per window.
+    Each view becomes one user and one item of its 5-minute pane.  Repeats collapse per pane,
+    then fan out to the 12 windows and collapse again, so the feed is read once and distinct
+    counts are exact.
     """
-    views = _views(spark, data_dir)
-    pane = floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s")
-    totals = windowed_counts(views, []).withColumnRenamed("cnt", "views")
-    users = (
-        assign_windows(views.select(pane, "user_id").distinct(), "pane_s")
-        .select("window_end_s", "user_id").distinct()
-        .groupBy("window_end_s").agg(F.count(F.lit(1)).alias("users"))
-    )
-    items = (
-        assign_windows(views.select(pane, "item_id").distinct(), "pane_s")
-        .select("window_end_s", "item_id").distinct()
-        .groupBy("window_end_s").agg(F.count(F.lit(1)).alias("items"))
+    seen = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "item"))))
+    panes = (
+        _views(spark, data_dir).select(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), seen)
+        .groupBy("pane_s", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    per = users.join(items, "window_end_s").withColumn("window_end_ms", F.col("window_end_s") * 1000)
-    return totals.join(per, "window_end_ms").select("window_end_ms", "views", "users", "items")
+    ids = assign_windows(panes, "pane_s").groupBy("window_end_s", "kind", "id").agg(F.sum("cnt").alias("cnt"))
+    is_user = F.col("kind") == "user"
+    return ids.groupBy("window_end_s").agg(
+        F.sum(F.when(is_user, F.col("cnt"))).alias("views"), F.count_if(is_user).alias("users"), F.count_if(~is_user).alias("items")
+    ).select((F.col("window_end_s") * 1000).alias("window_end_ms"), "views", "users", "items")
 
 
 def hot_items_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,13 +240,17 @@ def heavy_hitter_items_approx(spark: SparkSession, data_dir: str, phi: float = 0
     return per_item.where(F.col("views_est") >= F.lit(phi) * total).select("item_id", "views_est")
 
 
-def item_window_distinct_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Views and approximate distinct viewers per (window, item), HyperLogLog++ per group."""
-    views = _views(spark, data_dir)
-    return (
-        assign_windows(views.select("ts_s", "item_id", "user_id"))
-        .groupBy("window_end_s", "item_id")
-        .agg(F.count(F.lit(1)).alias("views"), F.approx_count_distinct("user_id", rsd).alias("users_est"))
-        .select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "views",
-                F.least("users_est", "views").alias("users_est"))
+def item_window_distinct_users_approx(spark: SparkSession, data_dir: str, log2_size: int = 12) -> DataFrame:
+    """Views and approximate distinct viewers per (window, item).
+
+    One HyperLogLog sketch per 5-minute pane and item, merged into the pane's 12 windows.  A
+    sketch of few users is a short list; the relative standard error is 1.04 / 2^(log2_size / 2).
+    """
+    panes = (
+        _views(spark, data_dir).groupBy(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), "item_id")
+        .agg(F.count(F.lit(1)).alias("cnt"), F.hll_sketch_agg("user_id", log2_size).alias("viewers"))
+    )
+    windows = assign_windows(panes, "pane_s").groupBy("window_end_s", "item_id").agg(
+        F.sum("cnt").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("users_est")
     )
+    return windows.select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "views", F.least("users_est", "views").alias("users_est"))

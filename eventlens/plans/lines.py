@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.render import key_count_line
 from eventlens.functions.text import WHITESPACE_RUN, tidy_line
+from eventlens.session import ensure_checkpoint_dir, new_run_dir
 from eventlens.sources.tables import read_table
 
 
@@ -37,6 +38,15 @@ def line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("line", "cnt", key_count_line(F.col("line"), F.col("cnt")).alias("text"))
 
 
+def line_count_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the lines, write ``(line,count)`` lines to a new folder of the shared work folder,
+    and return the counts."""
+    ensure_checkpoint_dir(spark)
+    counts = line_count_job(spark, data_dir).checkpoint()
+    counts.select("text").write.text(new_run_dir(spark, "line_count"))
+    return counts
+
+
 def run_line_count(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the ``(line,count)`` lines to a new folder ``out_dir`` and return the counts."""
     result = line_count_job(spark, data_dir)

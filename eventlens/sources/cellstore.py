@@ -16,6 +16,7 @@ so the switch is atomic.  One writer at a time is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators.cells import STORED_COLUMNS
 
@@ -73,17 +74,21 @@ class CellStore:
         if rejected is not None:
             rejected.write.mode("overwrite").parquet(f"{self.root}/rejected/batch={batch_id}")
 
-    def stored(self) -> DataFrame:
+    def stored(self, without_batch: str | None = None) -> DataFrame:
+        """All stored puts and markers, or those of all batches but one: a batch that is
+        applied again must not read what it is about to replace."""
         gen = self.current_generation()
         cells = self._path(f"{self.root}/gen={gen}/cells")
         if not self._fs.exists(cells) or len(self._fs.listStatus(cells)) == 0:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return (
+        stored = (
             self.spark.read.schema(STORED_SCHEMA + ", batch string")
             .option("basePath", f"{self.root}/gen={gen}/cells")
             .parquet(f"{self.root}/gen={gen}/cells/batch=*")
-            .drop("batch")
         )
+        if without_batch is not None:
+            stored = stored.where(F.col("batch") != without_batch)
+        return stored.drop("batch")
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/rejected")

@@ -30,7 +30,7 @@ class CellSink:
         stored = as_stored(accepted.where(F.col("op").isin(PUT, DELETE_ROW)))
         modifies = accepted.where(F.col("op") == MODIFY)
         if modifies.limit(1).count():
-            earlier = self.store.stored().join(
+            earlier = self.store.stored(without_batch=str(batch_id)).join(
                 modifies.select("table_name", "row_key").distinct(), ["table_name", "row_key"], "left_semi"
             ).where(F.col("op").isin(PUT, DELETE_ROW))
             stored = stored.unionByName(expand_modifies(earlier.unionByName(stored), modifies))

@@ -8,12 +8,14 @@ typed events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import parse_behavior
 from eventlens.operators.dedup import drop_landing_copies
-from eventlens.session import ensure_checkpoint_dir
+from eventlens.session import ensure_checkpoint_dir, new_run_dir
+from eventlens.sources.kafka import decode_records
+from eventlens.sources.tables import stream_table
 from eventlens.streaming.state import BatchFolders
 
 KEYS_SCHEMA = "partition int, offset bigint, received_at timestamp"
@@ -28,15 +30,16 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
     """Land one micro-batch; returns its accepted events (LANDED_SCHEMA), checkpointed."""
     ensure_checkpoint_dir(batch.sparkSession)
     records = drop_landing_copies(batch.select("partition", "offset", "received_at", "value"))
-    span = records.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    span = records.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
+    span = span.select(*(F.floor(F.unix_seconds(c) / 3600).alias(c) for c in ("lo", "hi"))).first()
     if span["lo"] is not None:
-        seen = folders.read("keys", KEYS_SCHEMA).where(
-            (F.col("batch") != str(batch_id)) & F.col("received_at").between(span["lo"], span["hi"])
+        seen = folders.read_hours("keys", KEYS_SCHEMA, span["lo"], span["hi"]).where(
+            F.col("batch") != batch_id
         ).select("partition", "offset")
         records = records.join(seen, ["partition", "offset"], "left_anti")
     parsed = parse_behavior(records, ["partition", "offset", "received_at", "value"])
     parsed = parsed.checkpoint(eager=True)
-    folders.write(parsed.select("partition", "offset", "received_at"), "keys", batch_id)
+    folders.write_hourly(parsed.select("partition", "offset", "received_at"), "keys", batch_id, "received_at")
     folders.write(
         parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "received_at", "value", "reason"),
         "quarantine", batch_id,
@@ -47,3 +50,26 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
     if write_typed:
         folders.write(accepted, "events", batch_id)
     return accepted
+
+
+def decode_topic(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Copy the records of a topic, key and value as text, into a table under ``root``.
+
+    The checkpoint holds how far each partition or file was read, so a later call with the
+    same ``root`` goes on behind the last record; copies are dropped on reading.
+    """
+    records = decode_records(source).select("partition", "offset", "key", "value", "received_at")
+    query = (
+        records.writeStream.format("parquet")
+        .option("path", root + "/records")
+        .option("checkpointLocation", root + "/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return drop_landing_copies(spark.read.schema(records.schema).parquet(root + "/records"))
+
+
+def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic, read as a stream and decoded: one row per (partition, offset)."""
+    return decode_topic(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "topic"))

@@ -16,7 +16,7 @@ Per micro-batch (see ``eventlens.streaming`` for the state discipline):
    watermark is at least the stream watermark.
 
 End of input closes every window still open (``close_all``); that pass is written as
-batch ``final``.  Open state holds at most one hour of windows - it does not grow with
+batch ``final-<last batch>``.  Open state holds at most one hour of windows - it does not grow with
 the length of the stream.
 """
 
@@ -25,9 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.timecols import is_usual_time
 from eventlens.operators import admin
 from eventlens.operators.arrival import prior_max
-from eventlens.operators.cells import judge, with_version
+from eventlens.operators.cells import judge, latest_cells, visible_versions, with_version
 from eventlens.operators.windows import HOUR_S, window_ends
 from eventlens.plans.feed import ARRIVAL_ORDER, VIEW, WATERMARK_DELAY_S
 from eventlens.plans.hot_items import rank_items, render_reports
@@ -37,7 +38,7 @@ from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming.feed import land_batch
 from eventlens.streaming.state import FINAL, BatchFolders
 
-PROGRESS_SCHEMA = "max_ts bigint"
+PROGRESS_SCHEMA = "max_ts bigint, closed_s bigint"
 COUNTS_SCHEMA = "window_end_ms bigint, item_id bigint, cnt bigint"
 RANKS_SCHEMA = "window_end_ms bigint, rnk bigint, item_id bigint, cnt bigint"
 REPORTS_SCHEMA = "window_end_ms bigint, report string"
@@ -65,21 +66,28 @@ class HotItemsStream:
             self.cells.write_catalog(catalog)
 
     # -- per micro-batch -----------------------------------------------------------
-    def _carried_max(self, batch_id: int):
-        prev = self.folders.previous("progress", batch_id)
-        if prev is None:
-            return None, None
-        row = self.folders.read("progress", PROGRESS_SCHEMA, prev).first()
-        return prev, (row["max_ts"] if row else None)
+    def _carried(self, batch_id: int) -> tuple[DataFrame, int | None, int | None]:
+        """From the batch before: counts of open windows, the highest event time, and the end
+        of the last window that an end of input closed."""
+        nothing = self.spark.createDataFrame([], COUNTS_SCHEMA)
+        if batch_id == 0:
+            return nothing, None, None
+        # An end of input after that batch closed all its windows.
+        ended = self.folders.read("ended", PROGRESS_SCHEMA, batch_id - 1).first()
+        row = ended or self.folders.read("progress", PROGRESS_SCHEMA, batch_id - 1).first()
+        return nothing if ended else self.folders.read("open", COUNTS_SCHEMA, batch_id - 1), row["max_ts"], row["closed_s"]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev, carried = self._carried_max(batch_id)
+        open_before, carried, closed_s = self._carried(batch_id)
         events = land_batch(batch, batch_id, self.folders, self.land_typed)
+        events = events.where(is_usual_time(F.col("ts_s")))
         seed = F.lit(carried).cast("bigint")
         marked = prior_max(
             events.select("partition", "offset", "received_at", "item_id", "behavior", "ts_s"),
             ARRIVAL_ORDER, "ts_s", "prior_max_ts", seed=seed,
-        ).withColumn("watermark_s", F.col("prior_max_ts") - F.lit(self.delay_s)).checkpoint(eager=True)
+        ).withColumn(
+            "watermark_s", F.greatest(F.col("prior_max_ts") - F.lit(self.delay_s), F.lit(closed_s).cast("bigint"))
+        ).checkpoint(eager=True)
         views = marked.where(F.col("behavior") == VIEW).select(
             "partition", "offset", "item_id", "ts_s", "watermark_s",
             F.explode(window_ends(F.col("ts_s"))).alias("window_end_s"),
@@ -94,8 +102,6 @@ class HotItemsStream:
         batch_max = marked.agg(F.max("ts_s")).first()[0]
         top = [v for v in (carried, batch_max) if v is not None]
         new_max = max(top) if top else None
-        open_before = self.folders.read("open", COUNTS_SCHEMA, prev) if prev is not None else \
-            self.spark.createDataFrame([], COUNTS_SCHEMA)
         counts = open_before.select((F.col("window_end_ms") / 1000).cast("bigint").alias("window_end_s"),
                                     "item_id", "cnt").unionByName(batch_counts).groupBy(
             "window_end_s", "item_id").agg(F.sum("cnt").cast("bigint").alias("cnt")).select(
@@ -107,7 +113,7 @@ class HotItemsStream:
         counts = counts.checkpoint(eager=True)
         self._emit(counts.where(closed_cond), str(batch_id))
         self.folders.write(counts.where(~closed_cond), "open", batch_id)
-        self.folders.write(self.spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), "progress", batch_id)
+        self.folders.write(self.spark.createDataFrame([(new_max, closed_s)], PROGRESS_SCHEMA), "progress", batch_id)
 
     def _emit(self, closed: DataFrame, batch_id: str) -> None:
         ranked = rank_items(closed, self.n).checkpoint(eager=True)
@@ -141,13 +147,18 @@ class HotItemsStream:
 
     # -- end of input ------------------------------------------------------------------
     def close_all(self) -> None:
-        """End of input: every open window is final."""
-        prev = self.folders.previous("progress", 1 << 62)
-        if prev is None:
-            open_now = self.spark.createDataFrame([], COUNTS_SCHEMA)
-        else:
-            open_now = self.folders.read("open", COUNTS_SCHEMA, prev)
-        self._emit(open_now, FINAL)
+        """End of input: every open window is final.  A later run goes on behind them: views of
+        a window that was closed here are late, so no window is ever reported twice."""
+        last = self.folders.last("progress")
+        if last is None:
+            return
+        open_now = self.folders.read("open", COUNTS_SCHEMA, last)
+        self._emit(open_now, f"{FINAL}-{last}")
+        progress = self.folders.read("progress", PROGRESS_SCHEMA, last)
+        ends = open_now.agg(F.max(F.floor(F.col("window_end_ms") / 1000)).alias("end_s"))
+        self.folders.write(
+            progress.crossJoin(ends).select("max_ts", F.greatest("closed_s", "end_s").alias("closed_s")), "ended", last
+        )
 
     # -- results -------------------------------------------------------------------------
     def reports(self) -> DataFrame:
@@ -226,4 +237,4 @@ def hot_items_cell_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan of the ``window_rank`` cells written by the stream, one per ranked item."""
     job = _run_over_feed(spark, data_dir, with_cells=True)
     stored = job.cells.stored().where(F.col("table_name") == WINDOW_RANK_TABLE)
-    return stored.select("row_key", "family", "qualifier", "value", "version")
+    return latest_cells(visible_versions(stored)).select("row_key", "family", "qualifier", "value", "version")

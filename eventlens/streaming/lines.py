@@ -11,19 +11,13 @@ from eventlens.streaming.state import BatchFolders
 
 
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Plain text files in ``folder`` as a stream of (file_name, line_no, line).
+    """Plain text files in ``folder`` as a stream of (file_name, line).
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch; the source
-    log in the checkpoint records which files were read.  Line numbers come from each
-    file's own line order (a whole file is read by one task).
+    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.  Spark splits them
+    into lines, and large ones among tasks; a line break at the end starts no further line.
     """
-    raw = (
-        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
-    lines = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(folder)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def copy_lines(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -34,7 +28,7 @@ def copy_lines(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     repeats a file.
     """
     query = (
-        source.select("file_name", "line_no", "line").writeStream.format("parquet")
+        source.writeStream.format("parquet")
         .option("path", root + "/lines")
         .option("checkpointLocation", root + "/checkpoint")
         .trigger(availableNow=True)
@@ -46,7 +40,7 @@ def copy_lines(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
 
 def stream_text_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Every stored line once, read as a bounded stream file by file."""
-    source = stream_table(spark, data_dir, "word_lines", max_files_per_trigger)
+    source = stream_table(spark, data_dir, "word_lines", max_files_per_trigger).select("file_name", "line_no", "line")
     return copy_lines(spark, source, new_run_dir(spark, "text_source"))
 
 

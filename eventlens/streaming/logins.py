@@ -22,6 +22,7 @@ from eventlens.functions.parsing import parse_login
 from eventlens.functions.render import alert_message
 from eventlens.operators.arrival import prior_max
 from eventlens.operators.sequences import with_following
+from eventlens.functions.timecols import is_usual_time
 from eventlens.plans.logins import ARRIVAL_ORDER, BURST_BOUND_S, FAIL, LOGIN_WATERMARK_DELAY_S
 from eventlens.session import ensure_checkpoint_dir, new_run_dir
 from eventlens.sources.tables import stream_table
@@ -43,7 +44,8 @@ class LoginAlertStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(self.spark)
-        prev = self.folders.previous("progress", batch_id)
+        # Batch numbers are consecutive.
+        prev = batch_id - 1 if batch_id else None
         carried = None
         if prev is not None:
             row = self.folders.read("progress", PROGRESS_SCHEMA, prev).first()
@@ -51,7 +53,7 @@ class LoginAlertStream:
         parsed = parse_login(batch, ["line_id", "received_at", "line"]).checkpoint(eager=True)
         self.folders.write(parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
                            "quarantine", batch_id)
-        logins = parsed.where(F.col("reason").isNull()).select("line_id", "received_at", "user_id", "status", "ts_s")
+        logins = parsed.where(F.col("reason").isNull() & is_usual_time(F.col("ts_s"))).select("line_id", "received_at", "user_id", "status", "ts_s")
         marked = prior_max(logins, ARRIVAL_ORDER, "ts_s", "prior_max_ts", seed=F.lit(carried).cast("bigint")) \
             .withColumn("watermark_s", F.col("prior_max_ts") - F.lit(self.delay_s))
         is_late = F.col("watermark_s").isNotNull() & (F.col("ts_s") <= F.col("watermark_s"))

@@ -32,10 +32,26 @@ class BatchFolders:
                 if s.getPath().getName().startswith("batch=")
                 and self._fs.exists(self._path(f"{self.path(name)}/{s.getPath().getName()}/_SUCCESS"))]
 
-    def previous(self, name: str, batch_id: int) -> int | None:
-        """The latest numbered batch before ``batch_id`` that completed ``name``."""
-        done = [int(b) for b in self.batches(name) if b.isdigit() and int(b) < batch_id]
-        return max(done) if done else None
+    def last(self, name: str) -> int | None:
+        """The latest numbered batch that completed ``name``.  Lists all batches, so call it
+        once a run; within a batch, the one before has the number before."""
+        return max((int(b) for b in self.batches(name) if b.isdigit()), default=None)
+
+    def write_hourly(self, df: DataFrame, name: str, batch_id: int, time: str) -> None:
+        """Store rows by the hour of ``time``; writing a batch again replaces only its rows."""
+        hour = F.floor(F.unix_seconds(time) / 3600)
+        df.withColumns({"hour": hour, "batch": F.lit(batch_id)}).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("hour", "batch").parquet(self.path(name))
+
+    def read_hours(self, name: str, schema: str, first: int, last: int) -> DataFrame:
+        """Rows of the hours from ``first`` to ``last``, with their ``batch``; no other hour's
+        folder is listed."""
+        paths = [f"{self.path(name)}/hour={h}" for h in range(first, last + 1)]
+        paths = [p for p in paths if self._fs.exists(self._path(p))]
+        if not paths:
+            return self.spark.createDataFrame([], schema + ", batch bigint")
+        return self.spark.read.schema(schema + ", batch bigint").option("basePath", self.path(name)).parquet(*paths)
 
     def read(self, name: str, schema: str, batch_id=None, exclude_final: bool = False) -> DataFrame:
         """All batches of ``name`` (or one), with a ``batch`` column; empty if none yet."""
@@ -49,4 +65,4 @@ class BatchFolders:
         df = self.spark.read.schema(schema + ", batch string").option("basePath", self.path(name)).parquet(
             self.path(name) + "/batch=*"
         )
-        return df.where(F.col("batch") != FINAL) if exclude_final else df
+        return df.where(~F.col("batch").startswith(FINAL)) if exclude_final else df

@@ -4,12 +4,15 @@ on the copy with nulls and repeated keys."""
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import pandas as pd
 import pytest
 
+from eventlens.operators import cells as ops
 from eventlens.plans import cells
+from eventlens.sources.cellstore import STORED_SCHEMA
 from tests import cell_model
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -74,3 +77,30 @@ def test_store_apply_and_reads(spark, data):
     retained = cell_model.retained_rows(vis, tables)
     assert _same(cells.cells_retained_versions(spark, d), retained) > 0
     assert _same(cells.cells_compact(spark, d), [r[:6] for r in retained]) > 0
+
+
+def test_hot_row_with_many_puts_between_modifies(spark, monkeypatch):
+    """One row holds most writes, over many spans of write ids (made-up log)."""
+    monkeypatch.setattr(ops, "SPAN", 7)
+    draw = random.Random(5)
+    stored, modifies, newest, hidden, wanted = [], [], {}, None, []
+    for seq in range(400):
+        row, version, kind = draw.choice("aaaab"), draw.randrange(1000), draw.random()
+        cells_of = newest.setdefault(row, {})
+        if kind < 0.8:
+            cell = draw.choice([("F", "x"), ("F", None), ("G", "y")])
+            stored.append(("t", row, *cell, version, "v", "put", seq))
+            cells_of[cell] = max(cells_of.get(cell, version), version)
+        elif kind < 0.85:
+            stored.append(("t", row, None, None, version // 2, None, "delete_row", seq))
+            hidden = {**(hidden or {}), row: max((hidden or {}).get(row, -1), version // 2)}
+        else:
+            modifies.append(("t", row, version, f"m{seq}", seq))
+            for cell, top in list(cells_of.items()):
+                if top > (hidden or {}).get(row, -1):
+                    wanted.append(("t", row, *cell, version, f"m{seq}", "put", seq))
+                    cells_of[cell] = max(top, version)
+    log = spark.createDataFrame(stored, STORED_SCHEMA)
+    mods = spark.createDataFrame(modifies, "table_name string, row_key string, v long, value string, mutation_id long")
+    found = [tuple(r) for r in ops.expand_modifies(log, mods).collect()]
+    assert sorted(found, key=str) == sorted(wanted, key=str) and len(wanted) > 50

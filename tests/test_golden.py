@@ -10,11 +10,8 @@ from eventlens.plans.hot_items import item_counts, rank_items, render_reports
 from eventlens.plans.lines import line_counts
 from eventlens.plans.logins import alerts_of, bursts_of, fail_sequences
 
-# A ten-line login sample: users 1 and 3, failures only.
-SHIPPED_LOGINS = [
-    (1, 1558430842), (1, 1558430843), (1, 1558430844), (3, 1558430845), (1, 1558430846),
-    (1, 1558430847), (3, 1558430848), (1, 1558430849), (3, 1558430850), (1, 1558430851),
-]
+# Made up for the test: failures of two users, three of one within two seconds.
+LOGINS = [(7, 100), (7, 101), (7, 102), (4, 103), (7, 105), (4, 107), (7, 109), (4, 110)]
 
 
 def _fails(spark, rows):
@@ -29,11 +26,10 @@ def _alert_seconds(spark, rows, bound=3):
     return sorted(r.ts_s for r in alerts.collect())
 
 
-def test_shipped_sample_gives_two_alerts(spark):
-    rows = [(u, "fail", t) for u, t in SHIPPED_LOGINS]
+def test_one_burst_gives_two_alerts(spark):
+    rows = [(u, "fail", t) for u, t in LOGINS]
     alerts = alerts_of(bursts_of(fail_sequences(_fails(spark, rows))))
-    assert sorted(r.message for r in alerts.collect()) == [
-        "1有风险 时间戳：1558430843", "1有风险 时间戳：1558430844"]
+    assert sorted(r.message for r in alerts.collect()) == ["7有风险 时间戳：101", "7有风险 时间戳：102"]
 
 
 @pytest.mark.parametrize("events,expected", [
@@ -124,21 +120,20 @@ def test_strict_parse(spark, value, reason):
 
 
 def test_whole_line_keys(spark):
-    lines = ["min", "cai", "min", "cai", "le", "min", "cai", "le", "cai", "cai",
-             "a b", "a", "A", "a,b", "", "tavo\r", " tavo"]
+    lines = ["oak", "elm", "oak", "a b", "a", "A", "a,b", "", "tavo\r", " tavo"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = {r.line: r.cnt for r in line_counts(df).collect()}
-    assert got == {"cai": 5, "le": 2, "min": 3, "a b": 1, "a": 1, "A": 1, "a,b": 1, "": 1,
-                   "tavo\r": 1, " tavo": 1}
+    assert got == {"oak": 2, "elm": 1, "a b": 1, "a": 1, "A": 1, "a,b": 1, "": 1, "tavo\r": 1, " tavo": 1}
 
 
 def test_text_jobs_write_new_folders(spark, sf0001, tmp_path):
-    from eventlens.plans.hot_items import run_hot_items_report
+    from eventlens.plans.hot_items import hot_items_report, run_hot_items_report
     from eventlens.plans.lines import run_line_count
 
     out = str(tmp_path / "reports")
     written = run_hot_items_report(spark, sf0001, out).collect()
-    assert written and all(r.value.startswith("======") for r in written if r.value.startswith("="))
+    text = "\n".join(r.value for r in written) + "\n"
+    assert all(r.report.strip() in text for r in hot_items_report(spark, sf0001).collect())
     counts = run_line_count(spark, sf0001, str(tmp_path / "lines"))
     texts = spark.read.option("lineSep", "\n").text(str(tmp_path / "lines")).collect()
     assert len(texts) == counts.count()

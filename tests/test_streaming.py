@@ -9,6 +9,7 @@ from __future__ import annotations
 import glob
 import os
 import tempfile
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,11 +17,12 @@ import pytest
 from eventlens.plans import hot_items_sql, lines_sql, logins_sql
 from eventlens.plans.cells import cell_store_apply
 from eventlens.operators import admin
-from eventlens.sources.tables import read_table, stream_table
+from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA, read_table, stream_table
 from eventlens.streaming import cells as stream_cells
 from eventlens.streaming import hot_items as stream_hot
 from eventlens.streaming import lines as stream_lines
 from eventlens.streaming import logins as stream_logins
+from eventlens.streaming.feed import decode_topic
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -136,7 +138,7 @@ def test_line_count_stream_restart(spark, sf001, con):
     replay_last_batch(root)
     counts = stream_lines.running_line_counts(spark, src(), root)
     assert_same(counts, con, lines_sql.LINE_COUNTS)
-    copied = stream_lines.copy_lines(spark, src(), scratch + "/copy")
+    copied = stream_lines.copy_lines(spark, src().drop("line_id"), scratch + "/copy")
     assert_same(copied, con, lines_sql.TEXT_SCAN)
 
 
@@ -163,9 +165,46 @@ def test_text_file_stream(spark, tmp_path):
     src = tmp_path / "inbox"
     src.mkdir()
     # made up for the test: two small uploaded files
-    (src / "a.txt").write_text("min\ncai\nmin\n\n tavo")
-    (src / "b.txt").write_text("le\ncai")
+    (src / "a.txt").write_text("oak\nelm\noak\n\n tavo\n")
+    (src / "b.txt").write_text("fir\nelm")
     lines = stream_lines.copy_lines(spark, stream_lines.read_text_stream(spark, str(src)), str(tmp_path / "run"))
-    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
-    assert got == [("a.txt", 1, "min"), ("a.txt", 2, "cai"), ("a.txt", 3, "min"), ("a.txt", 4, ""),
-                   ("a.txt", 5, " tavo"), ("b.txt", 1, "le"), ("b.txt", 2, "cai")]
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line) for r in lines.collect())
+    assert got == [("a.txt", ""), ("a.txt", " tavo"), ("a.txt", "elm"), ("a.txt", "oak"), ("a.txt", "oak"), ("b.txt", "elm"), ("b.txt", "fir")]
+
+
+def view(offset, item, ts_s, arrived_s):
+    return offset, 0, None, f"1,{item},3,pv,{ts_s}", datetime.fromtimestamp(arrived_s, UTC)
+
+
+def land(spark, folder, rows):
+    """Add one file of made-up records to a landed topic."""
+    spark.createDataFrame(rows, BEHAVIOR_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/behavior_feed.parquet")
+
+
+def test_new_data_after_end_of_input(spark, tmp_path):
+    """No window is reported twice, copies in later batches count once, and a time that no
+    timestamp can hold changes nothing else."""
+    folder, root = str(tmp_path / "data"), str(tmp_path / "run")
+    t = 1_700_000_000
+    first = [view(i, 5, t + i, t + i) for i in range(20)]
+    land(spark, folder, [*first, view(50, 5, 2**63 - 1, t + 5)])
+    before = stream_hot.run(spark, stream_table(spark, folder, "behavior_feed"), root).ranks().collect()
+    assert len(before) == 12 and all(r.cnt == 20 for r in before)
+    later = [view(100 + i, 6, t + 1800 + i, t + 1800 + i) for i in range(5)]
+    land(spark, folder, [*first[:3], *later])
+    job = stream_hot.run(spark, stream_table(spark, folder, "behavior_feed"), root)
+    after = job.ranks().collect()
+    windows = [r.window_end_ms for r in after]
+    assert len(set(windows)) == len(windows) and set(before) <= set(after)
+    assert sorted(r.cnt for r in after if r not in before) == [5] * 6
+    assert job.landed().count() == 26
+    assert stream_hot.run(spark, stream_table(spark, folder, "behavior_feed"), root).ranks().count() == len(after)
+
+
+def test_topic_is_read_on_from_where_it_ended(spark, tmp_path):
+    folder, root = str(tmp_path / "data"), str(tmp_path / "run")
+    for part in range(2):
+        land(spark, folder, [view(10 * part + i, 5, i, i) for i in range(10)])
+        found = decode_topic(spark, stream_table(spark, folder, "behavior_feed"), root)
+        assert found.count() == 10 * part + 10
+    assert spark.read.parquet(root + "/records").count() == 20
