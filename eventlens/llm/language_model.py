@@ -181,7 +181,13 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """Gather a fixed number of common words, and sums for each ending over all words."""
     ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
     sums = counts.groupBy(ending.cast("int").alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    # The lowest count from which there are at most COMMON words, to a sixteenth of a doubling:
+    # a few hundred sums decide it, and no task sends candidates of its own.
+    level = F.floor(16 * F.log2("n"))
+    levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
+    enough = levels["level"][levels["count"].cumsum() <= COMMON]
+    common = counts.where(level >= int(enough.min())).toPandas() if len(enough) else counts.limit(0).toPandas()
+    common = common.sort_values(["n", "word"], ascending=[False, True])
     words = [END] + [w for w in map(bytes, common["word"]) if w != END]
     known = dict(zip(map(bytes, common["word"]), common["n"].tolist(), strict=True))
     count = np.array([known.get(w, 0) for w in words], np.int64)
