@@ -29,6 +29,8 @@ MOST_REPEATED_PERCENT = 20
 REPEATED_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 BUCKET_BITS = 16
+# Bounds the memory of a training step.
+TEXTS_AT_A_TIME = 200
 # Odd factors of multiplicative hashing.
 FACTOR, SECOND_FACTOR = np.uint32(2654435761), np.uint32(2246822519)
 
@@ -108,16 +110,20 @@ def fit(examples: list[tuple[bytes, bytes, int]], steps: int = 60) -> Classifier
     labels = np.array([x[2] for x in examples], np.float32)
     held = np.arange(len(examples)) % 4 == 3
     rows = np.flatnonzero(~held)
-    bucket, share = np.concatenate([ids[r] for r in rows]), np.concatenate([shares[r] for r in rows])
-    row = np.repeat(np.arange(len(rows)), [len(ids[r]) for r in rows])
+    parts = [rows[at : at + TEXTS_AT_A_TIME] for at in range(0, len(rows), TEXTS_AT_A_TIME)]
     squares, offset = np.full_like(weights, 1e-12), 0.0
     for _ in range(steps):
-        evidence = np.bincount(row, weights[bucket] * share, len(rows)) + offset
-        error = (sigmoid(evidence) - labels[rows]) / len(rows)
-        gradient = np.bincount(bucket, error[row] * share, len(weights)).astype(np.float32)
+        gradient, total = np.zeros(len(weights)), 0.0
+        for part in parts:
+            evidence = np.array([weights[ids[r]] @ shares[r] for r in part])
+            error = (sigmoid(evidence + offset) - labels[part]) / len(rows)
+            bucket = np.concatenate([ids[r] for r in part])
+            gradient += np.bincount(bucket, np.concatenate([e * shares[r] for e, r in zip(error, part, strict=True)]), len(weights))
+            total += error.sum()
+        gradient = gradient.astype(np.float32)
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)
-        offset -= 2.0 * error.sum()
+        offset -= 2.0 * total
     evidence = np.array([weights[i] @ s for i, s in zip(ids, shares, strict=True)])
     test = held if held.any() else ~held
     return Classifier(*np.split(weights, 2), *map(float, fit_logistic(evidence[test], labels[test])))
