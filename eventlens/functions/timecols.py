@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # Seconds from the epoch, either way, up to which every derived time fits its type: a
 # microsecond timestamp holds some 292,000 years.
 MOST_SECONDS = 2**63 // 10**6 - 10**6
+# First and last second of the years 1 to 9999.
+CALENDAR_SECONDS = -62_135_596_800, 253_402_300_799
 
 
 def is_usual_time(ts_s: Column) -> Column:
@@ -42,6 +44,11 @@ def utc_day(ts_s: Column) -> Column:
     return F.date_from_unix_date(F.floor(ts_s / F.lit(86400)).cast("int"))
 
 
+def step_number(ts_s: Column, step_s: int) -> Column:
+    """Which step of ``step_s`` seconds since the epoch holds ``ts_s``; right for any bigint."""
+    return F.call_function("div", ts_s, F.lit(step_s)) - (ts_s % step_s < 0).cast("int")
+
+
 def floor_to(ts_s: Column, step_s: int) -> Column:
     """Largest multiple of ``step_s`` not above ``ts_s`` (also for negative times)."""
     return ts_s - F.pmod(ts_s, F.lit(step_s))

@@ -109,6 +109,38 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("partition", "offset", "behavior", "ts_s", "watermark_s")
 
 
+def clock_faults(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Accepted records with an impossible time, or more than ``delay_s`` ahead of their arrival.
+
+    ``made_late`` counts the late records whose watermark the record set: of all earlier ones
+    with the highest time, it was the first to arrive.  Impossible times set no watermark.
+    """
+    events = accepted_events(feed, ["received_at"]).select("partition", "offset", "received_at", "behavior", "ts_s")
+    # The largest of these is the highest time, and of equal times the first arrival.
+    highest = F.struct(
+        "ts_s", (-F.unix_micros("received_at")).alias("at"), (-F.col("offset")).alias("offset"),
+        (-F.col("partition")).alias("partition"),
+    )
+    usual = events.where(is_usual_time(F.col("ts_s"))).withColumn("own", highest)
+    late = prior_max(usual, ARRIVAL_ORDER, "own", "setter").where(F.col("ts_s") <= F.col("setter.ts_s") - delay_s)
+    made_late = late.groupBy(
+        (-F.col("setter.partition")).alias("partition"), (-F.col("setter.offset")).alias("offset")
+    ).agg(F.count("*").alias("made_late"))
+    reason = F.when(~is_usual_time(F.col("ts_s")), "no_window").when(
+        F.col("ts_s") > F.unix_seconds("received_at") + delay_s, "ahead"
+    )
+    faults = events.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return faults.join(made_late, ["partition", "offset"], "left").select(
+        "partition", "offset", "behavior", "ts_s", "received_at", "reason",
+        F.coalesce("made_late", F.lit(0)).cast("bigint").alias("made_late"),
+    )
+
+
+def feed_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events from producers whose clocks are wrong, and how many records each made late."""
+    return clock_faults(read_table(spark, data_dir, "behavior_feed"))
+
+
 def feed_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counters of the topic, one row per metric."""
     feed = read_table(spark, data_dir, "behavior_feed")

@@ -82,3 +82,15 @@ BEHAVIOR_FEED_LANDING = with_feed(
 HEAVY_HITTER_ITEMS = with_feed(
     "SELECT item_id, count(*) AS views_est FROM views GROUP BY item_id "
     "HAVING count(*) >= 0.01 * (SELECT count(*) FROM views)")
+
+FEED_CLOCK_FAULTS = with_feed(r""",
+setters AS (
+  SELECT arg_min({'p': s."partition", 'o': s."offset"}, (-s.ts_s, s.received_at, s."offset", s."partition")) AS setter
+  FROM late l JOIN accepted s ON s.ts_s = l.watermark_s + 3
+       AND (s.received_at, s."offset", s."partition") < (l.received_at, l."offset", l."partition")
+  GROUP BY l."partition", l."offset")
+SELECT "partition", "offset", behavior, ts_s, received_at, 'ahead' AS reason, coalesce(n, 0) AS made_late
+FROM accepted LEFT JOIN (SELECT setter.p AS "partition", setter.o AS "offset", count(*) AS n FROM setters GROUP BY ALL)
+     USING ("partition", "offset")
+WHERE ts_s > floor(epoch(received_at)) + 3
+""")

@@ -73,3 +73,15 @@ def decode_topic(spark: SparkSession, source: DataFrame, root: str) -> DataFrame
 def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic, read as a stream and decoded: one row per (partition, offset)."""
     return decode_topic(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "topic"))
+
+
+def topic_read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed topic as a stream; per partition, the offset to go on from and the
+    number of records read."""
+    return read_positions(decoded_feed(spark, data_dir))
+
+
+def read_positions(records: DataFrame) -> DataFrame:
+    return records.groupBy("partition").agg(
+        (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("records")
+    )
