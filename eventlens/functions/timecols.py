@@ -40,8 +40,8 @@ def utc_text(ts_s: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def utc_day(ts_s: Column) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(F.floor(ts_s / F.lit(86400)).cast("int"))
+    """UTC calendar date of epoch seconds, or null."""
+    return F.when(is_usual_time(ts_s), F.date_from_unix_date(F.floor(ts_s / F.lit(86400)).cast("int")))
 
 
 def step_number(ts_s: Column, step_s: int) -> Column:
@@ -50,8 +50,8 @@ def step_number(ts_s: Column, step_s: int) -> Column:
 
 
 def floor_to(ts_s: Column, step_s: int) -> Column:
-    """Largest multiple of ``step_s`` not above ``ts_s`` (also for negative times)."""
-    return ts_s - F.pmod(ts_s, F.lit(step_s))
+    """Largest multiple of ``step_s`` not above ``ts_s`` (also for negative times), or null."""
+    return F.when(is_usual_time(ts_s), ts_s - F.pmod(ts_s, F.lit(step_s)))
 
 
 def millis_to_seconds(ms: Column) -> Column:

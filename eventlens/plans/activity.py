@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import utc_day
+from eventlens.functions.timecols import is_usual_time, utc_day
 from eventlens.plans.feed import accepted_events
 from eventlens.plans.logins import accepted_logins
 from eventlens.sources.tables import read_table
@@ -17,10 +17,11 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str, rsd: float = 0
     Each source is reduced to one HyperLogLog++ estimate per day (partial sketches on the
     map side); the two per-day tables are then joined on the day.
     """
-    feed = accepted_events(read_table(spark, data_dir, "behavior_feed")).groupBy(
+    usual = is_usual_time(F.col("ts_s"))
+    feed = accepted_events(read_table(spark, data_dir, "behavior_feed")).where(usual).groupBy(
         utc_day(F.col("ts_s")).alias("day")
     ).agg(F.approx_count_distinct("user_id", rsd).alias("feed_users_est"))
-    logins = accepted_logins(read_table(spark, data_dir, "login_lines")).groupBy(
+    logins = accepted_logins(read_table(spark, data_dir, "login_lines")).where(usual).groupBy(
         utc_day(F.col("ts_s")).alias("day")
     ).agg(F.approx_count_distinct("user_id", rsd).alias("login_users_est"))
     return feed.join(logins, "day", "full_outer").select(

@@ -182,7 +182,7 @@ def partition_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.col("reason")).alias("rejected"),
         F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
-        F.max(F.when(F.col("reason").isNull(), lag_us)).alias("max_lag_us"),
+        F.max(F.when(F.col("reason").isNull() & is_usual_time(F.col("ts_s")), lag_us)).alias("max_lag_us"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )

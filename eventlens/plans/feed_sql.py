@@ -94,3 +94,8 @@ FROM accepted LEFT JOIN (SELECT setter.p AS "partition", setter.o AS "offset", c
      USING ("partition", "offset")
 WHERE ts_s > floor(epoch(received_at)) + 3
 """)
+
+TOPIC_READ_POSITIONS = """
+SELECT "partition", max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS records
+FROM behavior_feed GROUP BY "partition"
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.render import count_label, report_body, report_header
-from eventlens.functions.timecols import floor_to
+from eventlens.functions.timecols import floor_to, is_usual_time
 from eventlens.operators.ranking import top_n, top_n_per_group
 from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, windowed_counts
 from eventlens.plans.feed import VIEW, accepted_events, page_views
@@ -191,7 +191,9 @@ BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 def item_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, cart adds, favourites and purchases per item and UTC clock hour."""
-    events = accepted_events(read_table(spark, data_dir, "behavior_feed")).where(F.col("behavior").isin(BEHAVIORS))
+    events = accepted_events(read_table(spark, data_dir, "behavior_feed")).where(
+        F.col("behavior").isin(BEHAVIORS) & is_usual_time(F.col("ts_s"))
+    )
     hour = F.timestamp_seconds(floor_to(F.col("ts_s"), HOUR_S)).alias("hour_start")
     return events.groupBy("item_id", hour).agg(
         *[F.count(F.when(F.col("behavior") == b, 1)).alias(b) for b in BEHAVIORS]

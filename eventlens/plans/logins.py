@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import accepted_login_lines, parse_login
 from eventlens.functions.render import alert_message
-from eventlens.functions.timecols import utc_day
+from eventlens.functions.timecols import is_usual_time, step_number, utc_day
 from eventlens.operators.arrival import prior_max
 from eventlens.operators.ranking import top_n
 from eventlens.operators.sequences import with_following
@@ -80,7 +80,7 @@ def login_fail_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bursts_of(sequences: DataFrame, bound_s: int = BURST_BOUND_S) -> DataFrame:
-    return sequences.where(F.col("t3") - F.col("t1") < bound_s)
+    return sequences.where(F.try_subtract("t3", "t1") < bound_s)
 
 
 def login_fail_bursts(spark: SparkSession, data_dir: str, bound_s: int = BURST_BOUND_S) -> DataFrame:
@@ -135,13 +135,12 @@ def burst_then_success(spark: SparkSession, data_dir: str, horizon_s: int = 60)
     successes = (
         logins.where(F.col("status") == SUCCESS)
         .groupBy("user_id", "ts_s").agg(F.min("line_id").alias("success_line_id"))
-        .withColumn("bucket", F.floor(F.col("ts_s") / horizon_s))
-    )
-    probes = bursts.withColumn(
-        "bucket", F.explode(F.array(F.floor(F.col("t3") / horizon_s), F.floor(F.col("t3") / horizon_s) + 1))
+        .withColumn("bucket", step_number(F.col("ts_s"), horizon_s))
     )
+    first_bucket = step_number(F.col("t3"), horizon_s)
+    probes = bursts.withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
     hits = probes.join(successes, ["user_id", "bucket"]).where(
-        (F.col("ts_s") >= F.col("t3")) & (F.col("ts_s") <= F.col("t3") + horizon_s)
+        (F.col("ts_s") >= F.col("t3")) & (F.try_subtract("ts_s", "t3") <= horizon_s)
     )
     first = hits.groupBy("user_id", "line_id1", "t3").agg(
         F.min(F.struct("ts_s", "success_line_id")).alias("s")
@@ -152,7 +151,7 @@ def burst_then_success(spark: SparkSession, data_dir: str, horizon_s: int = 60)
 
 def daily_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and UTC day: accepted logins, failures and alerts."""
-    logins = ingest_logins(spark, data_dir)
+    logins = ingest_logins(spark, data_dir).where(is_usual_time(F.col("ts_s")))
     per_day = logins.groupBy("user_id", utc_day(F.col("ts_s")).alias("day")).agg(
         F.count(F.lit(1)).alias("logins"),
         F.count(F.when(F.col("status") == FAIL, 1)).alias("failures"),
@@ -179,6 +178,7 @@ def top_alerted_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def late_login_lines(lines: DataFrame, delay_s: int = LOGIN_WATERMARK_DELAY_S) -> DataFrame:
     """Accepted lines at or behind the watermark (highest earlier ts_s minus the delay)."""
     logins = accepted_logins(lines, ["received_at"]).select("line_id", "received_at", "user_id", "status", "ts_s")
+    logins = logins.where(is_usual_time(F.col("ts_s")))
     marked = prior_max(logins, ARRIVAL_ORDER, "ts_s", "prior_max_ts").withColumn(
         "watermark_s", F.col("prior_max_ts") - F.lit(delay_s)
     )

@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import feed, feed_sql, hot_items, hot_items_sql, lines, lines_sql, logins, logins_sql
+from eventlens.plans import (
+    accounts,
+    accounts_sql,
+    customers,
+    customers_sql,
+    feed,
+    feed_sql,
+    hot_items,
+    hot_items_sql,
+    lines,
+    lines_sql,
+    logins,
+    logins_sql,
+)
+from eventlens.streaming import feed as stream_feed
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -16,6 +30,14 @@ CASES = {
     "late_events": (feed.late_events, feed_sql.LATE_EVENTS),
     "feed_validation_summary": (feed.feed_validation_summary, feed_sql.FEED_VALIDATION_SUMMARY),
     "partition_arrival_stats": (feed.partition_arrival_stats, feed_sql.PARTITION_ARRIVAL_STATS),
+    "feed_clock_faults": (feed.feed_clock_faults, feed_sql.FEED_CLOCK_FAULTS),
+    "topic_read_positions": (stream_feed.topic_read_positions, feed_sql.TOPIC_READ_POSITIONS),
+    "user_sessions": (customers.user_sessions, customers_sql.USER_SESSIONS),
+    "purchase_journeys": (customers.purchase_journeys, customers_sql.PURCHASE_JOURNEYS),
+    "next_item_recommendations": (customers.next_item_recommendations, customers_sql.NEXT_ITEM_RECOMMENDATIONS),
+    "daily_retention": (customers.daily_retention, customers_sql.DAILY_RETENTION),
+    "attack_rings": (accounts.attack_rings, accounts_sql.ATTACK_RINGS),
+    "takeover_cases": (accounts.takeover_cases, accounts_sql.TAKEOVER_CASES),
     "sliding_window_assign": (hot_items.sliding_window_assign, hot_items_sql.SLIDING_WINDOW_ASSIGN),
     "item_window_counts": (hot_items.item_window_counts, hot_items_sql.ITEM_WINDOW_COUNTS),
     "item_count_labels": (hot_items.item_count_labels, hot_items_sql.ITEM_COUNT_LABELS),
