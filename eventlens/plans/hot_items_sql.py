@@ -142,3 +142,16 @@ SELECT CAST(window_end_ms AS VARCHAR) AS row_key, 'Top' AS family, CAST(rnk AS V
        CAST(item_id AS VARCHAR) AS value, window_end_ms AS version
 FROM stream_hot
 """)
+
+HOT_ITEMS_CORRECTIONS = f"""
+WITH new AS ({HOT_ITEMS_TOPN}), old AS ({STREAM_HOT_ITEMS_TOPN}),
+views AS (SELECT window_end_ms, sum(cnt) AS n FROM ({ITEM_WINDOW_COUNTS}) GROUP BY 1),
+seen AS (SELECT window_end_ms, sum(cnt) AS n FROM ({STREAM_ITEM_WINDOW_COUNTS}) GROUP BY 1),
+ranks AS (
+  SELECT window_end_ms, rnk, old.item_id AS old_item_id, old.cnt AS old_cnt, new.item_id AS new_item_id, new.cnt AS new_cnt
+  FROM new FULL JOIN old USING (window_end_ms, rnk))
+SELECT ranks.*, CAST(views.n - coalesce(seen.n, 0) AS BIGINT) AS missed_views
+FROM ranks JOIN views USING (window_end_ms) LEFT JOIN seen USING (window_end_ms)
+WHERE window_end_ms IN (SELECT window_end_ms FROM ranks
+                        WHERE old_item_id IS DISTINCT FROM new_item_id OR old_cnt IS DISTINCT FROM new_cnt)
+"""

@@ -52,6 +52,29 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
     return accepted
 
 
+def land_topic(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Append the accepted events of a topic to a typed table under ``root``, and refused records
+    to a quarantine table; a later call with the same ``root`` goes on behind the last record."""
+    folders = BatchFolders(spark, root + "/state")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, folders)
+
+    query = (
+        source.writeStream.foreachBatch(land)
+        .option("checkpointLocation", root + "/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return folders.read("events", LANDED_SCHEMA).drop("batch")
+
+
+def behavior_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed table landed by the stream: each accepted record once."""
+    return land_topic(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "landing"))
+
+
 def decode_topic(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Copy the records of a topic, key and value as text, into a table under ``root``.
 

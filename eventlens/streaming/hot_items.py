@@ -31,7 +31,7 @@ from eventlens.operators.arrival import prior_max
 from eventlens.operators.cells import judge, latest_cells, visible_versions, with_version
 from eventlens.operators.windows import HOUR_S, window_ends
 from eventlens.plans.feed import ARRIVAL_ORDER, VIEW, WATERMARK_DELAY_S
-from eventlens.plans.hot_items import rank_items, render_reports
+from eventlens.plans.hot_items import item_window_counts, rank_items, render_reports
 from eventlens.session import new_run_dir
 from eventlens.sources.cellstore import CellStore
 from eventlens.sources.tables import read_table, stream_table
@@ -125,8 +125,9 @@ class HotItemsStream:
         if self.cells is not None:
             self._write_cells(ranked, batch_id)
 
-    def _write_cells(self, ranked: DataFrame, batch_id: str) -> None:
-        """Rankings as ``window_rank`` cells: row = window end, Top:<rank> = item id."""
+    def _write_cells(self, ranked: DataFrame, batch_id: str, revision: int = 0) -> None:
+        """Rankings as ``window_rank`` cells: row = window end, Top:<rank> = item id.  A higher
+        ``revision`` replaces what a lower one wrote."""
         mutations = ranked.select(
             F.lit(WINDOW_RANK_TABLE).alias("table_name"),
             F.col("window_end_ms").cast("string").alias("row_key"),
@@ -135,7 +136,7 @@ class HotItemsStream:
             F.col("window_end_ms").alias("version"),
             F.col("item_id").cast("string").alias("value"),
             F.lit("put").alias("op"),
-            F.col("window_end_ms").alias("mutation_id"),
+            (F.col("window_end_ms") + revision).alias("mutation_id"),
             F.lit(None).cast("timestamp").alias("written_at"),
         )
         judged = judge(with_version(mutations), self.cells.catalog())
@@ -160,6 +161,28 @@ class HotItemsStream:
             progress.crossJoin(ends).select("max_ts", F.greatest("closed_s", "end_s").alias("closed_s")), "ended", last
         )
 
+    def correct(self, true_counts: DataFrame) -> DataFrame:
+        """Write the ranking by ``true_counts`` over those published ones that late views changed.
+
+        Returns the corrected windows' ranks, old and new, with the views that the stream missed.
+        """
+        old = self.ranks().select("window_end_ms", "rnk", F.col("item_id").alias("old_item_id"), F.col("cnt").alias("old_cnt"))
+        total = lambda counts, name: counts.groupBy("window_end_ms").agg(F.sum("cnt").alias(name))
+        missed = total(true_counts, "views").join(total(self.counts(), "seen"), "window_end_ms", "left").select(
+            "window_end_ms", (F.col("views") - F.coalesce("seen", F.lit(0))).alias("missed_views")
+        ).where("missed_views > 0")
+        # Windows without late views have the right ranking already.
+        new = rank_items(true_counts.join(missed, "window_end_ms", "left_semi"), self.n)
+        both = new.join(old, ["window_end_ms", "rnk"], "left").checkpoint()
+        same = F.col("item_id").eqNullSafe(F.col("old_item_id")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
+        changed = both.where(~same).select("window_end_ms").distinct()
+        corrected = both.join(changed, "window_end_ms", "left_semi")
+        self._write_cells(corrected, "corrections", revision=1)
+        return corrected.join(missed, "window_end_ms").select(
+            "window_end_ms", "rnk", "old_item_id", "old_cnt",
+            F.col("item_id").alias("new_item_id"), F.col("cnt").alias("new_cnt"), "missed_views",
+        )
+
     # -- results -------------------------------------------------------------------------
     def reports(self) -> DataFrame:
         return self.folders.read("reports", REPORTS_SCHEMA).drop("batch")
@@ -197,10 +220,10 @@ def run(spark: SparkSession, source: DataFrame, root: str, catalog: DataFrame |
 
 
 def _run_over_feed(spark: SparkSession, data_dir: str, with_cells: bool = False,
-                   close_at_end: bool = True, land_typed: bool = False) -> HotItemsStream:
+                   close_at_end: bool = True) -> HotItemsStream:
     catalog = admin.catalog(admin.replay(read_table(spark, data_dir, "table_admin_log"))) if with_cells else None
     return run(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "hot_items_stream"),
-               catalog, close_at_end, land_typed)
+               catalog, close_at_end, land_typed=False)
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,13 +251,16 @@ def late_view_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_over_feed(spark, data_dir).late_views()
 
 
-def behavior_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table landed by the stream: each accepted record once."""
-    return _run_over_feed(spark, data_dir, land_typed=True).landed()
+def hot_items_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rankings that miss late views, corrected in the store by the whole feed."""
+    return _run_over_feed(spark, data_dir, with_cells=True).correct(item_window_counts(spark, data_dir))
 
 
 def hot_items_cell_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan of the ``window_rank`` cells written by the stream, one per ranked item."""
-    job = _run_over_feed(spark, data_dir, with_cells=True)
+    return window_rank_cells(_run_over_feed(spark, data_dir, with_cells=True))
+
+
+def window_rank_cells(job: HotItemsStream) -> DataFrame:
     stored = job.cells.stored().where(F.col("table_name") == WINDOW_RANK_TABLE)
     return latest_cells(visible_versions(stored)).select("row_key", "family", "qualifier", "value", "version")

@@ -19,6 +19,7 @@ from eventlens.plans import (
     logins_sql,
 )
 from eventlens.streaming import feed as stream_feed
+from eventlens.streaming import hot_items as stream_hot_items
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -31,6 +32,8 @@ CASES = {
     "feed_validation_summary": (feed.feed_validation_summary, feed_sql.FEED_VALIDATION_SUMMARY),
     "partition_arrival_stats": (feed.partition_arrival_stats, feed_sql.PARTITION_ARRIVAL_STATS),
     "feed_clock_faults": (feed.feed_clock_faults, feed_sql.FEED_CLOCK_FAULTS),
+    "behavior_feed_landing": (stream_feed.behavior_feed_landing, feed_sql.BEHAVIOR_FEED_LANDING),
+    "hot_items_corrections": (stream_hot_items.hot_items_corrections, hot_items_sql.HOT_ITEMS_CORRECTIONS),
     "topic_read_positions": (stream_feed.topic_read_positions, feed_sql.TOPIC_READ_POSITIONS),
     "user_sessions": (customers.user_sessions, customers_sql.USER_SESSIONS),
     "purchase_journeys": (customers.purchase_journeys, customers_sql.PURCHASE_JOURNEYS),

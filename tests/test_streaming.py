@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import hot_items_sql, lines_sql, logins_sql
+from eventlens.plans import hot_items, hot_items_sql, lines_sql, logins_sql
 from eventlens.plans.cells import cell_store_apply
 from eventlens.operators import admin
 from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA, read_table, stream_table
@@ -181,6 +181,14 @@ def land(spark, folder, rows):
     spark.createDataFrame(rows, BEHAVIOR_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/behavior_feed.parquet")
 
 
+def test_corrections_leave_the_true_ranking_in_the_store(spark, sf0001):
+    job = stream_hot._run_over_feed(spark, sf0001, with_cells=True)
+    corrected = job.correct(hot_items.item_window_counts(spark, sf0001)).count()
+    true = hot_items.hot_items_topn(spark, sf0001).selectExpr("string(window_end_ms)", "string(rnk)", "string(item_id)")
+    stored = stream_hot.window_rank_cells(job).select("row_key", "qualifier", "value")
+    assert corrected > 0 and sorted(stored.collect()) == sorted(true.collect())
+
+
 def test_new_data_after_end_of_input(spark, tmp_path):
     """No window is reported twice, copies in later batches count once, and a time that no
     timestamp can hold changes nothing else."""
