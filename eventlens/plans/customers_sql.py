@@ -50,3 +50,10 @@ SELECT cohort_day, day, count(*) AS users,
        (SELECT count(*) FROM cohorts c WHERE c.cohort_day = cohorts.cohort_day) AS cohort_users
 FROM active JOIN cohorts USING (user_id) GROUP BY cohort_day, day
 """)
+
+ABANDONED_CART_STREAM = with_feed(r"""
+SELECT "partition", "offset", user_id, item_id, category_id, ts_s
+FROM (SELECT *, lead(ts_s) OVER (PARTITION BY user_id, item_id ORDER BY ts_s, received_at, "offset", "partition") AS next_ts
+      FROM marked WHERE behavior IN ('cart', 'buy') AND (watermark_s IS NULL OR ts_s > watermark_s))
+WHERE behavior = 'cart' AND (next_ts IS NULL OR next_ts - ts_s >= 3600)
+""")
