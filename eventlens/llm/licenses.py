@@ -1,16 +1,16 @@
-"""Find licence notices in texts by conditional compression.
+"""Find licence notices in texts by their wording and by conditional compression.
 
-Sentences around a word that notices use are candidate blocks.  Each is compressed with every
-known notice as a raw zstandard dictionary: the notice that saves most is the likeliest.  The
-best few are then compared word by word, and the one with the fewest differences is reported
-if these are at most a fifth of its words.  So "version 2.0" is told from "version 3", which
-compress almost alike.  A null or empty text has no notices.
+The words around one that notices use are compared with every known notice, whatever line
+breaks and comment marks stand between them.  A notice is confirmed if its differences are at
+most a fifth of its words.  Of notices that overlap, the one with the fewest differences is
+reported, then the longest, then the one that saves most when it is the raw zstandard
+dictionary for the words found.  A null or empty text has no notices.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -39,18 +39,19 @@ NOTICES = [
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("proprietary", "All rights reserved."),
 ]
-MARKS = ("licen", "rights reserved", "public domain", "permission is hereby", "redistribut")
-MARK = re.compile("|".join(MARKS))
-WORD = re.compile(r"[^\W_]+(?:[.+-][^\W_]+)*")
-# Characters looked at on either side of a mark.
-AROUND = 400
-# Notices compared word by word, and differences allowed for each word of a notice.
-COMPARED = 4
+# Each notice has a word with one of these in it.
+MARK = re.compile("licen|reserved|domain|permission|redistribut")
+WORD = re.compile(r"[^\W_]+(?:[.+][^\W_]+)*")
+# Differences allowed for each word of a notice.
 ALLOWED = 0.2
 
 
+def _word(text: str) -> str:
+    return text.lower().removesuffix(".0")
+
+
 def _words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [_word(w) for w in WORD.findall(text)]
 
 
 @lru_cache(1)
@@ -67,51 +68,65 @@ def _compressor(**how) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, **how)
 
 
-def differences(notice: list[str], block: list[str]) -> tuple[int, int, int]:
-    """Words missing from a notice or put between its words, with the part of the block that
-    holds it."""
-    same = [m for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(notice), 0, 0
-    start, end = same[0].b, same[-1].b + same[-1].size
-    matched = sum(m.size for m in same)
-    return len(notice) - matched + end - start - matched, start, end
-
-
-def best_notice(block: str) -> dict | None:
-    """The notice in a block, if there is one, with its place there."""
-    places = list(WORD.finditer(block))
-    words = [m[0].lower() for m in places]
+def _saved(known: zstandard.ZstdCompressor, words: list[str]) -> float:
     data = " ".join(words).encode()
-    alone = len(_compressor().compress(data))
-    saved = [(1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(_templates())]
-    found = []
-    for share, i in sorted(saved, reverse=True)[:COMPARED]:
-        name, notice, _ = _templates()[i]
-        wrong, start, end = differences(notice, words)
-        if wrong <= ALLOWED * len(notice):
-            found.append((wrong, -len(notice), {"license": name, "start": places[start].start(), "end": places[end - 1].end(), "saved": round(share, 3), "differences": wrong}))
-    return min(found, key=lambda f: f[:2])[2] if found else None
+    return round(1 - len(known.compress(data)) / len(_compressor().compress(data)), 3)
+
+
+def alignments(notice: list[str], words: list[str], most: float) -> Iterator[tuple[int, int, int]]:
+    """Parts of ``words`` that hold a notice with at most so many words missing or put between
+    its own: the differences, the start and the end."""
+    # For each beginning of the notice, the fewest differences of a part that ends here, and
+    # its start, negative so that the shortest part is the least.
+    column = [(n, 0) for n in range(len(notice) + 1)]
+    for at, word in enumerate(words):
+        above, column[0] = column[0], (0, -at - 1)
+        for n, own in enumerate(notice, 1):
+            wrong, start = column[n]
+            best = min((wrong + 1, start), (column[n - 1][0] + 1, column[n - 1][1]))
+            if own == word:
+                best = min(best, above)
+            above, column[n] = column[n], best
+        wrong, start = column[-1]
+        if wrong <= most:
+            yield wrong, -start, at + 1
+
+
+def _regions(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Parts of a text, as far around each mark as the longest notice can reach."""
+    reach = int(max(len(notice) for _, notice, _ in _templates()) * (1 + ALLOWED)) + 1
+    low = high = 0
+    for at in (n for n, word in enumerate(words) if MARK.search(word)):
+        if at - reach > high:
+            if high:
+                yield low, high
+            low = at - reach
+        high = min(at + reach, len(words))
+    if high:
+        yield low, high
 
 
 def find_notices(text: str) -> list[dict]:
     """Notices of one text in their order; ``start`` and ``end`` count code points."""
-    found, at = [], 0
-    lower = text.lower()
-    # Rarely, lower case has another length; then the marks are looked for as they are written.
-    lower = lower if len(lower) == len(text) else text
-    if not any(m in lower for m in MARKS):
+    if not MARK.search(text.lower()):
         return []
-    while mark := MARK.search(lower, at):
-        low, high = max(at, text.rfind("\n", 0, mark.start()) + 1, mark.start() - AROUND), mark.end() + AROUND
-        line = text.find("\n", mark.end(), high)
-        notice = best_notice(text[low : line if line >= 0 else high])
-        at = mark.end()
-        if notice and low + notice["end"] >= mark.end() - 1:
-            notice |= {"start": low + notice["start"], "end": low + notice["end"]}
-            found.append(notice)
-            at = max(at, notice["end"])
-    return found
+    places = list(WORD.finditer(text))
+    words = [_word(m[0]) for m in places]
+    found = []
+    for low, high in _regions(words):
+        region = words[low:high]
+        present = set(region)
+        for name, notice, known in _templates():
+            most = ALLOWED * len(notice)
+            if sum(w not in present for w in notice) <= most:
+                for wrong, start, end in alignments(notice, region, most):
+                    found.append((wrong, -len(notice), -_saved(known, region[start:end]), low + start, low + end, name))
+    taken, notices = set(), []
+    for wrong, _, saved, start, end, name in sorted(found):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            notices.append({"license": name, "start": places[start].start(), "end": places[end - 1].end(), "saved": -saved, "differences": wrong})
+    return sorted(notices, key=lambda n: n["start"])
 
 
 NOTICE = "struct<license: string, start: int, end: int, saved: double, differences: int>"

@@ -1,3 +1,7 @@
+import textwrap
+
+import pytest
+
 from eventlens.llm import licenses as li
 
 
@@ -20,6 +24,14 @@ def test_wording_decides():
     assert names("She has a licence to drive. The rights reserved a seat.") == []
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_wrapped_headers(mark):
+    for name, notice in li.NOTICES:
+        for width in (25, 72):
+            lines = textwrap.wrap("Copyright of the invented company. " + notice + " The program starts below.", width)
+            assert [n for n, _ in names("\n".join(mark + line for line in lines))] == [name]
+
+
 def test_several_and_odd_texts(spark):
     text = "Released under the MIT License.\nAll rights reserved.\n"
     assert [n for n, _ in names(text)] == ["MIT", "proprietary"]
