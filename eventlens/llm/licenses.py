@@ -2,13 +2,16 @@
 
 The words around one that notices use are compared with every known notice, whatever line
 breaks and comment marks stand between them.  A notice is confirmed if its differences are at
-most a fifth of its words.  Of notices that overlap, the one with the fewest differences is
-reported, then the longest, then the one that saves most when it is the raw zstandard
-dictionary for the words found.  A null or empty text has no notices.
+most a fifth of its words and none is in a word that tells licences apart, such as "Lesser".  With
+another version than all known ones, the licence is reported without a version.  Of notices
+that overlap, the one with most words in common is reported, then the one that saves most
+when it is the raw zstandard dictionary for the words found.  A null or empty text has no
+notices.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,11 +40,56 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work and dedicated it to the public domain."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in compliance with the License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely."),
     ("proprietary", "All rights reserved."),
 ]
+# Names of licences that texts are put "under".
+GNU = {
+    "GPL": ("GNU General Public License", ("2.0", "3.0")),
+    "LGPL": ("GNU Lesser General Public License", ("2.1", "3.0")),
+    "AGPL": ("GNU Affero General Public License", ("3.0",)),
+}
+NAMES = [
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("Zlib", "the zlib License"),
+    ("Unlicense", "the Unlicense"),
+    ("BSD", "the BSD License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("Apache", "the Apache License"),
+    ("LGPL-2.0", "the GNU Library General Public License, version 2"),
+    *((f"Apache-{v}", f"the Apache License, Version {v}") for v in ("1.1", "2.0")),
+    *((f"MPL-{v}", f"the Mozilla Public License, Version {v}") for v in ("1.1", "2.0")),
+    *((f"EPL-{v}", f"the Eclipse Public License, Version {v}") for v in ("1.0", "2.0")),
+    *((short, f"the {name}") for short, (name, _) in GNU.items()),
+    *((f"{short}-{v}", f"the {name}, version {v}") for short, (name, versions) in GNU.items() for v in versions),
+]
+NOTICES += [(short, f"{under} {name}.") for short, name in NAMES for under in ("Licensed under", "Licensed under the terms of", "This work is licensed under")]
+for _short, (_name, _versions) in GNU.items():
+    for _v in _versions:
+        _start = f"You can redistribute it and/or modify it under the terms of the {_name} as published by the Free Software Foundation"
+        NOTICES += [(f"{_short}-{_v}", f"{_start}, either version {_v} of the License, or (at your option) any later version."), (f"{_short}-{_v}", f"{_start}, version {_v}.")]
+CREATIVE = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    _name = "-".join(CREATIVE[k] for k in _kind.split("-"))
+    for _v in ("3.0", "4.0"):
+        _last = "International" if _v == "4.0" else "Unported"
+        NOTICES += [(f"CC-{_kind}-{_v}", f"Licensed under CC {_kind} {_v}."), (f"CC-{_kind}-{_v}", f"This work is licensed under a Creative Commons {_name} {_v} {_last} License.")]
+# Words that tell licences apart: they are never missing from a notice or put between its words.
+TELLING = frozenset(
+    "mit isc zlib unlicense bsd apache gnu general lesser library affero mozilla eclipse boost creative cc cc0 nc sa nd noncommercial sharealike noderivatives noderivs unencumbered".split()
+)
 # Each notice has a word with one of these in it.
 MARK = re.compile("licen|reserved|domain|permission|redistribut")
 WORD = re.compile(r"[^\W_]+(?:[.+][^\W_]+)*")
+VERSION = re.compile(r"-[0-9].*")
 # Differences allowed for each word of a notice.
 ALLOWED = 0.2
 
@@ -64,6 +112,10 @@ def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
     return found
 
 
+def _cost(word: str) -> float:
+    return math.inf if word in TELLING else 1
+
+
 def _compressor(**how) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, **how)
 
@@ -78,12 +130,14 @@ def alignments(notice: list[str], words: list[str], most: float) -> Iterator[tup
     its own: the differences, the start and the end."""
     # For each beginning of the notice, the fewest differences of a part that ends here, and
     # its start, negative so that the shortest part is the least.
-    column = [(n, 0) for n in range(len(notice) + 1)]
+    column = [(sum(map(_cost, notice[:n])), 0) for n in range(len(notice) + 1)]
+    costs = [_cost(w) for w in notice]
     for at, word in enumerate(words):
+        cost = _cost(word)
         above, column[0] = column[0], (0, -at - 1)
         for n, own in enumerate(notice, 1):
             wrong, start = column[n]
-            best = min((wrong + 1, start), (column[n - 1][0] + 1, column[n - 1][1]))
+            best = min((wrong + cost, start), (column[n - 1][0] + costs[n - 1], column[n - 1][1]))
             if own == word:
                 best = min(best, above)
             above, column[n] = column[n], best
@@ -118,11 +172,12 @@ def find_notices(text: str) -> list[dict]:
         present = set(region)
         for name, notice, known in _templates():
             most = ALLOWED * len(notice)
-            if sum(w not in present for w in notice) <= most:
+            if sum(_cost(w) for w in notice if w not in present) <= most:
                 for wrong, start, end in alignments(notice, region, most):
-                    found.append((wrong, -len(notice), -_saved(known, region[start:end]), low + start, low + end, name))
+                    same = all(w in region[start:end] for w in notice if w[0].isdigit())
+                    found.append((wrong - len(notice), wrong, -_saved(known, region[start:end]), low + start, low + end, name if same else VERSION.sub("", name)))
     taken, notices = set(), []
-    for wrong, _, saved, start, end, name in sorted(found):
+    for _, wrong, saved, start, end, name in sorted(found):
         if taken.isdisjoint(range(start, end)):
             taken.update(range(start, end))
             notices.append({"license": name, "start": places[start].start(), "end": places[end - 1].end(), "saved": -saved, "differences": wrong})

@@ -24,6 +24,17 @@ def test_wording_decides():
     assert names("She has a licence to drive. The rights reserved a seat.") == []
 
 
+def test_telling_words():
+    found = lambda text: [n for n, _ in names(text)]
+    assert found("This work is licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0"]
+    assert found("This work is licensed under the GNU Affero General Public License, version 3.") == ["AGPL-3.0"]
+    assert found("Licensed under the Apache License, Version 1.1.") == ["Apache-1.1"]
+    assert found("Licensed under the Apache License, Version 7.0.") == ["Apache"]
+    assert found("Licensed under CC BY-NC-SA 4.0.") == ["CC-BY-NC-SA-4.0"]
+    assert found("Licensed under the Invented License.") == []
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.") == ["MPL-2.0"]
+
+
 @pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
 def test_wrapped_headers(mark):
     for name, notice in li.NOTICES:
