@@ -43,6 +43,12 @@ def test_wrapped_headers(mark):
             assert [n for n, _ in names("\n".join(mark + line for line in lines))] == [name]
 
 
+def test_several_notices_on_one_line():
+    found = lambda text: [n for n, _ in names(text)]
+    assert found("Licensed under the MIT License. Licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert found("All rights reserved. " + dict(li.NOTICES)["BSD-3-Clause"]) == ["proprietary", "BSD-3-Clause"]
+
+
 def test_several_and_odd_texts(spark):
     text = "Released under the MIT License.\nAll rights reserved.\n"
     assert [n for n, _ in names(text)] == ["MIT", "proprietary"]
