@@ -68,6 +68,22 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", low)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers.  Words behind a number can look like its last groups, so the longest
+    part up to the end of a group that has the right check digits counts."""
+    low = 0
+    while m := IBAN.search(text, low):
+        start, end = m.span()
+        low = start + 1
+        while end > start:
+            number = text[start:end].replace(" ", "")
+            if 15 <= len(number) <= 34 and mod97(number):
+                yield start, end
+                low = end
+                break
+            end = text.rfind(" ", start, end)
+
+
 def _digits(span: str) -> str:
     return "".join(DIGIT.findall(span))
 
@@ -90,9 +106,7 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
             yield "card", *m.span()
     phones = [m.span() for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     yield from (("phone", *span) for span in phones)
-    for m in IBAN.finditer(text):
-        if 15 <= len(number := m[0].replace(" ", "")) <= 34 and mod97(number):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in ibans(text))
     for m in LOCAL_PHONE.finditer(text):
         if 7 <= len(_digits(m[0])) <= 12 and not any(a < m.end() and m.start() < b for a, b in phones):
             yield "local_phone", *m.span()

@@ -52,6 +52,13 @@ def test_checksums_and_context():
     assert kinds("sum 030 1234567 now") == []
 
 
+@pytest.mark.parametrize("number", ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332"])
+@pytest.mark.parametrize("behind", ["", " BIC", " EUR", " BIC ABCD EF", " IBAN", " SWIFT", ", BIC"])
+def test_words_behind_an_account_number(number, behind):
+    found = pd.find_spans(f"Account {number}{behind} today")
+    assert [(s["start"], s["end"]) for s in found if s["kind"] == "iban"] == [(8, 8 + len(number))]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "@", "a@", "1.", "+1(", "1-", "AB12"])
 def test_long_texts_take_linear_time(unit):
     assert pd.find_spans(unit * 100_000) is not None
