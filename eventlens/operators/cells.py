@@ -21,11 +21,13 @@ string ordering): a trailing space makes another key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.session import ship_with_tasks
+from eventlens.session import ensure_checkpoint_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -75,77 +77,120 @@ def as_stored(accepted: DataFrame) -> DataFrame:
     )
 
 
-_MODIFY_WRITES = (
-    "table_name string, row_key string, family string, qualifier string, version bigint, "
-    "value string, op string, seq bigint"
-)
 ROW = ["table_name", "row_key"]
-# Write ids in one span, within which a row's modifies are compared with its puts one by one.
-SPAN = 10_000
-
-
-def _replay_cell(turns: pa.Table) -> pa.Table:
-    """The versions that a row's modifies write into one of its cells, in their order."""
-    newest, out = None, []
-    # Puts of a turn come before its modify, which alone has a version to write.
-    for turn in sorted(turns.to_pylist(), key=lambda t: (t["turn"], t["version"] is not None)):
-        if turn["version"] is None:
-            newest = turn["top"] if newest is None else max(newest, turn["top"])
-        elif newest is not None and (turn["hidden_upto"] is None or newest > turn["hidden_upto"]):
-            out.append(turn)
-            newest = max(newest, turn["version"])
-    names = ["table_name", "row_key", "family", "qualifier", "version", "value", "op", "seq"]
-    return pa.Table.from_pylist(out, turns.schema).select(names)
-
-
-def _numbered_modifies(mods: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Number each row's modifies from 0 (``turn``), with the highest version deleted before."""
-    marks = mods.withColumn("deleted", F.lit(None).cast("bigint")).unionByName(
-        deletes.select(*ROW, F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("string").alias("value"), "seq", F.col("version").alias("deleted"))
-    )
-    earlier = Window.partitionBy(*ROW).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return marks.select(
-        "*", F.count("version").over(earlier).alias("turn"), F.max("deleted").over(earlier).alias("hidden_upto")
-    ).where("version is not null").drop("deleted")
+# Write ids in one stretch of the log.
+SPAN = 1_000
+_KEYS = "table_name string, row_key string, cell struct<family:string,qualifier:string>, span bigint"
+
 
+def _stretch(hidden: int | None, puts: list[dict], changes: list[dict]) -> tuple[list[tuple], tuple]:
+    """What a stretch of the log does to a cell, without knowing the cell's newest version before it.
 
-def _put_turns(puts: DataFrame, mods: DataFrame) -> DataFrame:
-    """Per cell and turn, the highest version put since the modify before.
+    ``hidden`` is the highest version deleted before the stretch, ``changes`` are the row's
+    modifies (``writes``) and deletes.  A cell whose versions are all deleted can only come back
+    by a put, so one limit tells everything: if the newest version before is above ``above``
+    (null: if there is any), it is ``top`` or itself afterwards, whichever is higher; otherwise
+    it is ``fresh``, which comes from the stretch's own puts.
 
-    Counting the modifies before each put goes by spans of write ids: those of earlier spans
-    are summed up per span, those of its own are looked through.
+    Returns the modifies as (seq, always, above), written always or on the same condition, and
+    (above, top, fresh) for the whole stretch.
     """
-    span = F.floor(F.col("seq") / SPAN).alias("span")
-    own = mods.groupBy(*ROW, span).agg(F.collect_list("seq").alias("own"))
-    spans = puts.select(*ROW, span).distinct().join(own, [*ROW, "span"], "full").withColumn("own", F.coalesce("own", F.array().cast("array<bigint>")))
-    earlier = Window.partitionBy(*ROW).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("before", F.coalesce(F.sum(F.size("own")).over(earlier), F.lit(0)))
-    turn = F.col("before") + F.size(F.filter("own", lambda s: s < F.col("seq")))
-    return (
-        puts.select(*CELL, "version", "seq", span).join(spans, [*ROW, "span"])
-        .groupBy(*CELL, turn.alias("turn")).agg(F.max("version").alias("top"))
-    )
+    above = top = fresh = None
+    writes = []
+    highest = lambda a, b: b if a is None else a if b is None else max(a, b)
+    visible = lambda version: version is not None and (hidden is None or version > hidden)
+    events = [(p["seq"], "put", p["version"]) for p in puts] + [(c["seq"], "write" if c["writes"] else "delete", c["version"]) for c in changes]
+    for seq, kind, version in sorted(events, key=lambda e: (e[0], e[1] != "put")):
+        if kind == "delete":
+            hidden = highest(hidden, version)
+        elif kind == "put":
+            top, fresh = highest(top, version), highest(fresh, version)
+        else:
+            if hidden is not None and not visible(top):
+                above = highest(above, hidden)
+            always = visible(fresh)
+            writes.append((seq, always, above))
+            top = highest(top, version)
+            fresh = highest(fresh, version) if always else fresh
+    return writes, (above, top, fresh)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each modify with its condition; the whole stretch has no ``seq``."""
+    for batch in batches:
+        rows, made = [], []
+        for n, row in enumerate(batch.select(["hidden_upto", "puts", "changes"]).to_pylist()):
+            writes, (above, top, fresh) = _stretch(row["hidden_upto"], row["puts"] or [], row["changes"] or [])
+            rows += [n] * (len(writes) + 1)
+            made += [(*write, None, None) for write in writes] + [(None, None, above, top, fresh)]
+        keys = batch.select(["table_name", "row_key", "cell", "span"]).take(pa.array(rows, pa.int64()))
+        columns = zip(("seq", "always", "above", "top", "fresh"), zip(*made), (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()))
+        for name, values, kind in columns:
+            keys = keys.append_column(name, pa.array(values, kind))
+        yield keys
+
+
+def _newest_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each cell's newest version before each of its stretches, which come in order."""
+    cell, newest = None, None
+    for batch in batches:
+        before = []
+        for row in batch.to_pylist():
+            its_cell = (row["table_name"], row["row_key"], row["cell"])
+            if its_cell != cell:
+                cell, newest = its_cell, None
+            before.append(newest)
+            if newest is not None and (row["above"] is None or newest > row["above"]):
+                newest = newest if row["top"] is None else max(newest, row["top"])
+            else:
+                newest = row["fresh"]
+        yield batch.select(["table_name", "row_key", "cell", "span"]).append_column("newest", pa.array(before, pa.int64()))
 
 
 def expand_modifies(stored: DataFrame, modifies: DataFrame) -> DataFrame:
     """Materialise modifies as put rows.
 
     ``stored`` holds puts and delete markers (stored layout); ``modifies`` the accepted
-    modify mutations (with ``v``).  Between two modifies of a row only the highest version
-    of a cell matters, so puts are reduced to that first, by an aggregate that combines on
-    the map side.  Then each cell is replayed by itself: a group holds one record per modify
-    of the row, however many puts the row has.
+    modify mutations (with ``v``).
+
+    Whether a modify writes into a cell depends on all writes before it, but the log isn't
+    replayed in one go: it is cut into stretches of ``SPAN`` write ids.  All stretches of a row
+    are worked out side by side, each as a function of the newest version before it
+    (``_stretch``).  Only these functions, one a stretch, are then applied in order, which tells
+    what each stretch begins with.  So a row that gets a third of all writes is spread over tasks.
     """
+    ensure_checkpoint_dir(stored.sparkSession)
+    span = F.floor(F.col("seq") / SPAN).alias("span")
+    # A null family or qualifier equals itself inside a struct, so cells can be joined by it.
+    cell = F.struct("family", "qualifier").alias("cell")
     mods = modifies.select(*ROW, F.col("v").alias("version"), "value", F.col("mutation_id").alias("seq"))
     log = stored.join(mods.select(*ROW).distinct(), ROW, "left_semi")
-    turns = _put_turns(log.where(F.col("op") == PUT), mods)
-    cells = turns.groupBy(*CELL).agg(F.min("turn").alias("first"))
-    writes = (
-        cells.join(_numbered_modifies(mods, log.where(F.col("op") == DELETE_ROW)), ROW)
-        .where("turn >= first")
-        .select(*CELL, "version", "value", F.lit(PUT).alias("op"), "seq", "turn", "hidden_upto")
+    change = lambda writes: F.struct("seq", "version", F.lit(writes).alias("writes")).alias("change")
+    changes = mods.select(*ROW, span, change(True)).unionByName(log.where(F.col("op") == DELETE_ROW).select(*ROW, span, change(False)))
+
+    earlier = Window.partitionBy(*ROW).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        changes.groupBy(*ROW, "span")
+        .agg(F.max(F.when(~F.col("change.writes"), F.col("change.version"))).alias("deleted"), F.max("change.writes").alias("writes"))
+        .select(*ROW, "span", "writes", F.max("deleted").over(earlier).alias("hidden_upto"))
+        .where("writes")
+    )
+    puts = log.where(F.col("op") == PUT).groupBy(*ROW, cell, span).agg(F.collect_list(F.struct("seq", "version")).alias("puts"))
+    first = puts.groupBy(*ROW, "cell").agg(F.min("span").alias("first"))
+    stretches = (
+        first.join(spans, ROW).where("span >= first")
+        .join(changes.groupBy(*ROW, "span").agg(F.collect_list("change").alias("changes")), [*ROW, "span"])
+        .join(puts, [*ROW, "cell", "span"], "full")
+        .select(*ROW, "cell", "span", "hidden_upto", "puts", "changes")
+        .mapInArrow(_stretches, f"{_KEYS}, seq bigint, always boolean, above bigint, top bigint, fresh bigint")
+        .checkpoint()
+    )
+    cells = stretches.where("seq is null").select(*ROW, "cell", "span", "above", "top", "fresh")
+    before = cells.repartition(*ROW, "cell").sortWithinPartitions(*ROW, "cell", "span").mapInArrow(_newest_before, f"{_KEYS}, newest bigint")
+    written = stretches.where("seq is not null").join(before, [*ROW, "cell", "span"]).where("always or newest > above or (above is null and newest is not null)")
+    return written.select(*ROW, "cell", "seq").join(mods, [*ROW, "seq"]).select(
+        *ROW, "cell.family", "cell.qualifier", "version", "value", F.lit(PUT).alias("op"), "seq"
     )
-    return writes.unionByName(turns, allowMissingColumns=True).groupBy(*CELL).applyInArrow(_replay_cell, _MODIFY_WRITES)
 
 
 def apply_log(judged: DataFrame, with_deletes: bool = True, with_modifies: bool = True) -> DataFrame:
