@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.parsing import accepted_behaviors
 from eventlens.functions.timecols import CALENDAR_SECONDS, step_number, utc_day
 from eventlens.operators.ranking import top_n_per_group
-from eventlens.operators.sequences import with_following
+from eventlens.operators.sequences import followed_by, with_following
 from eventlens.plans.feed import VIEW, accepted_events, page_views
 from eventlens.session import ensure_checkpoint_dir
 from eventlens.sources.tables import read_table
@@ -20,6 +20,7 @@ from eventlens.sources.tables import read_table
 BEHAVIORS = {"views": VIEW, "carts": "cart", "favs": "fav", "buys": "buy"}
 VISIT_GAP_S = 1800
 JOURNEY_CHUNK_S = 3600
+OUTCOME_WITHIN_S = 86400
 
 
 def visits(events: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
@@ -98,6 +99,21 @@ def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys(accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"]))
 
 
+def outcomes(events: DataFrame, within_s: int = OUTCOME_WITHIN_S) -> DataFrame:
+    """Every favourite with the time of the next cart event for the same user and item, and of the
+    next purchase after that, if they come less than ``within_s`` later."""
+    behaves = lambda name: F.col("behavior") == BEHAVIORS[name]
+    steps = {"fav": behaves("favs"), "cart": behaves("carts"), "buy": behaves("buys")}
+    found = followed_by(events, ["user_id", "item_id"], "ts_s", ["received_at", "offset", "partition"], steps, JOURNEY_CHUNK_S)
+    in_time = lambda step: F.when(F.try_subtract(F.col(step)["ts_s"], F.col("ts_s")) < within_s, F.col(step)["ts_s"])
+    return found.select("partition", "offset", "user_id", "item_id", "ts_s", in_time("cart").alias("cart_ts"), in_time("buy").alias("buy_ts"))
+
+
+def favourite_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where customers stop on the way from a favourite through the cart to the purchase."""
+    return outcomes(accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"]))
+
+
 def next_item_recommendations(spark: SparkSession, data_dir: str, n: int = 5, within_s: int = 1800) -> DataFrame:
     """For every item, the ``n`` items that most users viewed right after it."""
     views = page_views(read_table(spark, data_dir, "behavior_feed"), ["received_at"]).select(

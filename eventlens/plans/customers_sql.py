@@ -41,6 +41,21 @@ FROM (SELECT item_id, next_item_id, count(DISTINCT user_id) AS users, count(*) A
 QUALIFY rnk <= 5
 """)
 
+FAVOURITE_OUTCOMES = with_feed(r""",
+steps AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts_s, received_at, "offset", "partition") AS n
+  FROM accepted WHERE behavior IN ('fav', 'cart', 'buy')),
+carts AS (
+  SELECT f."partition", f."offset", f.user_id, f.item_id, f.ts_s, min(c.n) AS n, arg_min(c.ts_s, c.n) AS cart_ts
+  FROM steps f LEFT JOIN steps c ON c.user_id = f.user_id AND c.item_id = f.item_id AND c.n > f.n AND c.behavior = 'cart'
+  WHERE f.behavior = 'fav' GROUP BY ALL)
+SELECT c."partition", c."offset", c.user_id, c.item_id, c.ts_s,
+       CASE WHEN cart_ts - c.ts_s < 86400 THEN cart_ts END AS cart_ts,
+       CASE WHEN arg_min(b.ts_s, b.n) - c.ts_s < 86400 THEN arg_min(b.ts_s, b.n) END AS buy_ts
+FROM carts c LEFT JOIN steps b ON b.user_id = c.user_id AND b.item_id = c.item_id AND b.n > c.n AND b.behavior = 'buy'
+GROUP BY c."partition", c."offset", c.user_id, c.item_id, c.ts_s, cart_ts
+""")
+
 DAILY_RETENTION = with_feed(r""",
 active AS (
   SELECT DISTINCT user_id, CAST(to_timestamp(ts_s) AT TIME ZONE 'UTC' AS DATE) AS day

@@ -37,6 +37,7 @@ CASES = {
     "topic_read_positions": (stream_feed.topic_read_positions, feed_sql.TOPIC_READ_POSITIONS),
     "user_sessions": (customers.user_sessions, customers_sql.USER_SESSIONS),
     "purchase_journeys": (customers.purchase_journeys, customers_sql.PURCHASE_JOURNEYS),
+    "favourite_outcomes": (customers.favourite_outcomes, customers_sql.FAVOURITE_OUTCOMES),
     "next_item_recommendations": (customers.next_item_recommendations, customers_sql.NEXT_ITEM_RECOMMENDATIONS),
     "daily_retention": (customers.daily_retention, customers_sql.DAILY_RETENTION),
     "attack_rings": (accounts.attack_rings, accounts_sql.ATTACK_RINGS),
