@@ -61,14 +61,11 @@ def cell_admin_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return admin.outcomes(admin.replay(read_table(spark, data_dir, "table_admin_log")))
 
 
-def _judged(spark: SparkSession, data_dir: str, ops: list[str], rows: list[str] | None = None,
-            table: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _judged(spark: SparkSession, data_dir: str, ops: list[str], table: str | None = None) -> tuple[DataFrame, DataFrame]:
     catalog = _catalog(spark, data_dir)
     mutations = read_table(spark, data_dir, "cell_mutations").where(F.col("op").isin(ops))
     if table is not None:
         mutations = mutations.where(F.col("table_name") == table)
-    if rows is not None:
-        mutations = mutations.where(F.col("row_key").isin(rows))
     # the judged log feeds several branches (puts, markers, modifies, refusals): write it
     # once to the checkpoint folder instead of re-reading and re-judging it per branch
     ensure_checkpoint_dir(spark)
@@ -97,11 +94,10 @@ def cells_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(apply_log(judged, with_deletes=False))
 
 
-def store_state(spark: SparkSession, data_dir: str, rows: list[str] | None = None,
-                table: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Stored layout after applying every accepted mutation (optionally of some rows only;
-    a row's state depends on that row's mutations alone, so the filter is pushed to the scan)."""
-    judged, catalog = _judged(spark, data_dir, [PUT, DELETE_ROW, MODIFY], rows, table)
+def store_state(spark: SparkSession, data_dir: str, table: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored layout after applying every accepted mutation (optionally of one table only; the
+    filter is pushed to the scan)."""
+    judged, catalog = _judged(spark, data_dir, [PUT, DELETE_ROW, MODIFY], table)
     return apply_log(judged), catalog
 
 
@@ -113,15 +109,18 @@ def cells_rejected_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kept(stored: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What has to be stored: delete markers, and the newest visible versions of each cell, as many
+    as its family keeps.  A marker hides all versions up to its own, so no older one returns."""
+    return compacted(stored, catalog).unionByName(stored.where(F.col("op") == DELETE_ROW))
+
+
 def apply_write_log(spark: SparkSession, data_dir: str, store_root: str) -> CellStore:
     """The store job: write the catalog, the refused mutations and the accepted writes."""
     store = CellStore(spark, store_root)
     judged, catalog = _judged(spark, data_dir, [PUT, DELETE_ROW, MODIFY])
     store.write_catalog(catalog)
-    rejected = judged.where(F.col("reason").isNotNull()).select(
-        "mutation_id", "table_name", "op", "row_key", "family", "reason"
-    )
-    store.write_batch(apply_log(judged), "log", rejected)
+    store.write(kept(apply_log(judged), catalog), judged.where(F.col("reason").isNotNull()))
     return store
 
 
@@ -131,23 +130,30 @@ def cell_store_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(store.stored())
 
 
-def cells_get_row(spark: SparkSession, data_dir: str, table: str = USER_PROFILE,
-                  keys: tuple[str, ...] = ("1", "2", "3", "5", "8", "nope", "1 ")) -> DataFrame:
+def get_rows(store: CellStore, table: str, keys: list[str]) -> DataFrame:
     """Point read of whole rows: each visible latest cell with its version, in key order."""
-    stored, _ = store_state(spark, data_dir, list(keys), table)
-    return key_order(latest_cells(visible_versions(stored))).select(
+    return key_order(latest_cells(visible_versions(store.rows(table, keys)))).select(
         "row_key", "family", "qualifier", "value", "version"
     )
 
 
+def get_cell(store: CellStore, table: str, row: str, family: str, qualifier: str) -> DataFrame:
+    """Point read of one family:qualifier of one row (no row when nothing is visible)."""
+    cell = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    stored = store.rows(table, [row]).where(cell | (F.col("op") == DELETE_ROW))
+    return latest_cells(visible_versions(stored)).select("row_key", "family", "qualifier", "value")
+
+
+def cells_get_row(spark: SparkSession, data_dir: str, table: str = USER_PROFILE,
+                  keys: tuple[str, ...] = ("1", "2", "3", "5", "8", "nope", "1 ")) -> DataFrame:
+    """Apply the write log to a new store and read some rows from it."""
+    return get_rows(apply_write_log(spark, data_dir, new_run_dir(spark, "cell_rows")), table, list(keys))
+
+
 def cells_get_cell(spark: SparkSession, data_dir: str, table: str = USER_PROFILE, row: str = "1",
                    family: str = "Score", qualifier: str = "risk") -> DataFrame:
-    """Point read of one family:qualifier of one row (no row when nothing is visible)."""
-    stored, _ = store_state(spark, data_dir, [row], table)
-    latest = latest_cells(visible_versions(stored))
-    return latest.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select(
-        "row_key", "family", "qualifier", "value"
-    )
+    """Apply the write log to a new store and read one cell from it."""
+    return get_cell(apply_write_log(spark, data_dir, new_run_dir(spark, "cell_rows")), table, row, family, qualifier)
 
 
 def cells_retained_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from eventlens.session import new_run_dir
 from eventlens.sources.cellstore import CellStore
 from eventlens.sources.tables import read_table
 
-# Later than any write of the log, so that a profile wins over an equal version.
-AFTER_LOG = 2**63 - 1
-REFRESH = "profiles"
+# Later than any write of the log, so that a profile wins over an equal version; each refresh
+# counts on from the one before.
+AFTER_LOG = 2**62
 # Times from which a version in milliseconds can be made.
 MOST_SECONDS = (2**63 - 1) // 1000
 
@@ -42,17 +42,19 @@ def profile_cells(events: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def refresh(store: CellStore, puts: DataFrame) -> DataFrame:
-    """Write ``puts`` in place of those of the last refresh, and scan the profiles.
+    """Write ``puts`` over those of earlier refreshes, and scan the profiles.
 
     ``refreshed`` tells whether a value comes from this refresh.  Row deletes go on hiding
     versions up to theirs, and a higher version in the store stays.
     """
-    judged = judge(puts, store.catalog())
-    store.write_batch(as_stored(judged.where(F.col("reason").isNull())), REFRESH)
+    last = store.stored().where(F.col("seq") >= AFTER_LOG).agg(F.max("seq")).first()[0]
+    this = AFTER_LOG if last is None else last + 1
+    judged = judge(puts.withColumn("mutation_id", F.lit(this)), store.catalog())
+    store.write(as_stored(judged.where(F.col("reason").isNull())))
     profiles = visible_versions(store.stored().where(F.col("table_name") == USER_PROFILE))
     top = profiles.groupBy(*CELL).agg(F.max(F.struct("version", "seq", "value")).alias("top"))
     return top.select(
-        "row_key", "family", "qualifier", "top.value", "top.version", (F.col("top.seq") == AFTER_LOG).alias("refreshed")
+        "row_key", "family", "qualifier", "top.value", "top.version", (F.col("top.seq") == this).alias("refreshed")
     )
 
 

@@ -1,100 +1,83 @@
-"""A cell store folder on shared storage.
+"""A wide-column store as three ordinary tables in the session's catalog.
 
-Layout::
+``cells`` holds stored puts and delete markers, ``families`` the tables with their families, and
+``refused`` the mutations that broke a rule.  Writers only append.  Applying the same mutations
+again appends equal rows, which readers count once, so a stream can repeat a batch after a
+restart.  Compaction writes the cells to a new folder and points the table there, which the
+catalog does in one step; readers see either all old or all new files.
 
-    <root>/catalog/                      tables and families (Parquet)
-    <root>/rejected/batch=<id>/          refused mutations with the reason
-    <root>/gen=<n>/cells/batch=<id>/     stored puts and delete markers
-    <root>/gen=<n>/_COMMITTED            marks generation n complete
+Cells are written in key order and with Bloom filters on the row key, so a point read skips
+nearly all row groups.  After compaction a row lies in one file, or a few neighbouring ones.
 
-Writers replace whole ``batch=<id>`` folders, so re-applying a batch (a streaming replay
-after a restart) leaves the store unchanged.  Compaction writes generation n+1 and then
-creates its ``_COMMITTED`` marker; readers always use the highest committed generation,
-so the switch is atomic.  One writer at a time is assumed.
+In a catalog that outlives the session, a store is found again by its folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.cells import STORED_COLUMNS
+from eventlens.operators.cells import CELL, STORED_COLUMNS
 
 STORED_SCHEMA = (
     "table_name string, row_key string, family string, qualifier string, version bigint, "
     "value string, op string, seq bigint"
 )
+FAMILIES_SCHEMA = "table_name string, family string, max_versions int"
+REFUSED_SCHEMA = "mutation_id bigint, table_name string, op string, row_key string, family string, reason string"
+REFUSED_COLUMNS = ["mutation_id", "table_name", "op", "row_key", "family", "reason"]
+BLOOM_FILTER = {"parquet.bloom.filter.enabled#row_key": "true"}
 
 
 class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        name = hashlib.sha256(self.root.encode()).hexdigest()[:16]
+        self.cells, self.families, self.refused = (f"{kind}_{name}" for kind in ("cells", "families", "refused"))
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in BLOOM_FILTER.items())
+        for table, schema in ((self.cells, STORED_SCHEMA), (self.families, FAMILIES_SCHEMA), (self.refused, REFUSED_SCHEMA)):
+            folder = f"{self.root}/{table}".replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet OPTIONS ({options}) LOCATION '{folder}'")
+
+    def _table(self, name: str) -> DataFrame:
+        # A session remembers a table's files; streams write in a session of their own.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
-    # -- catalog -------------------------------------------------------------------
     def write_catalog(self, catalog: DataFrame) -> None:
-        catalog.write.mode("overwrite").parquet(f"{self.root}/catalog")
+        catalog.select("table_name", "family", "max_versions").write.insertInto(self.families, overwrite=True)
 
     def catalog(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/catalog")
-
-    # -- generations -----------------------------------------------------------------
-    def _generations(self) -> list[int]:
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        gens = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("gen=") and self._fs.exists(self._path(f"{self.root}/{name}/_COMMITTED")):
-                gens.append(int(name[4:]))
-        return sorted(gens)
-
-    def current_generation(self) -> int:
-        gens = self._generations()
-        if gens:
-            return gens[-1]
-        self._commit(0)
-        return 0
-
-    def _commit(self, gen: int) -> None:
-        self._fs.mkdirs(self._path(f"{self.root}/gen={gen}/cells"))
-        self._fs.create(self._path(f"{self.root}/gen={gen}/_COMMITTED"), True).close()
-
-    # -- cells -----------------------------------------------------------------------
-    def write_batch(self, stored: DataFrame, batch_id: str, rejected: DataFrame | None = None) -> None:
-        """Replace batch ``batch_id`` of the current generation (idempotent)."""
-        gen = self.current_generation()
-        stored.select(*STORED_COLUMNS).write.mode("overwrite").parquet(
-            f"{self.root}/gen={gen}/cells/batch={batch_id}"
-        )
-        if rejected is not None:
-            rejected.write.mode("overwrite").parquet(f"{self.root}/rejected/batch={batch_id}")
-
-    def stored(self, without_batch: str | None = None) -> DataFrame:
-        """All stored puts and markers, or those of all batches but one: a batch that is
-        applied again must not read what it is about to replace."""
-        gen = self.current_generation()
-        cells = self._path(f"{self.root}/gen={gen}/cells")
-        if not self._fs.exists(cells) or len(self._fs.listStatus(cells)) == 0:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        stored = (
-            self.spark.read.schema(STORED_SCHEMA + ", batch string")
-            .option("basePath", f"{self.root}/gen={gen}/cells")
-            .parquet(f"{self.root}/gen={gen}/cells/batch=*")
-        )
-        if without_batch is not None:
-            stored = stored.where(F.col("batch") != without_batch)
-        return stored.drop("batch")
+        return self._table(self.families)
+
+    def write(self, stored: DataFrame, refused: DataFrame | None = None) -> None:
+        _in_key_order(stored).write.insertInto(self.cells)
+        if refused is not None:
+            refused.select(*REFUSED_COLUMNS).write.insertInto(self.refused)
+
+    def stored(self) -> DataFrame:
+        """All stored puts and delete markers."""
+        return self._table(self.cells)
+
+    def rows(self, table: str, keys: list[str]) -> DataFrame:
+        """What is stored of some rows; only the row groups that may hold them are read."""
+        return self.stored().where((F.col("table_name") == table) & F.col("row_key").isin(keys))
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rejected")
+        return self._table(self.refused).distinct()
 
     def replace_all(self, stored: DataFrame) -> None:
-        """Write ``stored`` as the next generation, then switch to it atomically."""
-        gen = self.current_generation() + 1
-        stored.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/gen={gen}/cells/batch=compacted")
-        self._fs.create(self._path(f"{self.root}/gen={gen}/_COMMITTED"), True).close()
+        """Let ``stored`` take the place of all cells."""
+        folder = f"{self.root}/cells_{uuid.uuid4().hex}"
+        _in_key_order(stored).write.options(**BLOOM_FILTER).parquet(folder)
+        quoted = folder.replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {self.cells} SET LOCATION '{quoted}'")
+
+
+def _in_key_order(stored: DataFrame) -> DataFrame:
+    """Sorted by cell and dealt over tasks by it; the version splits cells with many versions."""
+    return stored.select(*STORED_COLUMNS).repartitionByRange(*CELL, "version").sortWithinPartitions(*CELL, "version")

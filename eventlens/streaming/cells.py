@@ -1,10 +1,9 @@
 """The write log applied to the cell store as a stream.
 
 Each micro-batch is validated against the catalog (refusals go to the store's side
-table), and its accepted puts, delete markers and expanded modifies are written as the
-store's ``batch=<id>`` folder, replacing any earlier attempt of the same batch - so a
-batch re-applied after a restart leaves the store unchanged.  Modifies are expanded
-against the row's cells already in the store plus the batch's own writes.
+table), and its accepted puts, delete markers and expanded modifies are appended to the
+store.  A batch that is applied again after a restart appends equal rows, which count once.
+Modifies are expanded against the row's cells already in the store plus the batch's own writes.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import admin
 from eventlens.operators.cells import DELETE_ROW, MODIFY, PUT, as_stored, expand_modifies, judge, with_version
-from eventlens.plans.cells import _scan
+from eventlens.plans.cells import _scan, kept
 from eventlens.session import new_run_dir
 from eventlens.sources.cellstore import CellStore
 from eventlens.sources.tables import read_table, stream_table
@@ -30,13 +29,11 @@ class CellSink:
         stored = as_stored(accepted.where(F.col("op").isin(PUT, DELETE_ROW)))
         modifies = accepted.where(F.col("op") == MODIFY)
         if modifies.limit(1).count():
-            earlier = self.store.stored(without_batch=str(batch_id)).join(
+            earlier = self.store.stored().join(
                 modifies.select("table_name", "row_key").distinct(), ["table_name", "row_key"], "left_semi"
             ).where(F.col("op").isin(PUT, DELETE_ROW))
             stored = stored.unionByName(expand_modifies(earlier.unionByName(stored), modifies))
-        rejected = judged.where(F.col("reason").isNotNull()).select(
-            "mutation_id", "table_name", "op", "row_key", "family", "reason")
-        self.store.write_batch(stored, str(batch_id), rejected)
+        self.store.write(kept(stored, self.store.catalog()), judged.where(F.col("reason").isNotNull()))
 
 
 def run(spark: SparkSession, source: DataFrame, catalog: DataFrame, root: str) -> CellStore:

@@ -123,9 +123,9 @@ class HotItemsStream:
         self.folders.write(reports, "reports", batch_id)
         self.folders.write(reports.orderBy("window_end_ms").select("report"), "reports_text", batch_id, "text")
         if self.cells is not None:
-            self._write_cells(ranked, batch_id)
+            self._write_cells(ranked)
 
-    def _write_cells(self, ranked: DataFrame, batch_id: str, revision: int = 0) -> None:
+    def _write_cells(self, ranked: DataFrame, revision: int = 0) -> None:
         """Rankings as ``window_rank`` cells: row = window end, Top:<rank> = item id.  A higher
         ``revision`` replaces what a lower one wrote."""
         mutations = ranked.select(
@@ -144,7 +144,7 @@ class HotItemsStream:
             "table_name", "row_key", "family", "qualifier", F.col("v").alias("version"), "value", "op",
             F.col("mutation_id").alias("seq"),
         )
-        self.cells.write_batch(stored, batch_id, judged.where(F.col("reason").isNotNull()))
+        self.cells.write(stored, judged.where(F.col("reason").isNotNull()))
 
     # -- end of input ------------------------------------------------------------------
     def close_all(self) -> None:
@@ -177,7 +177,7 @@ class HotItemsStream:
         same = F.col("item_id").eqNullSafe(F.col("old_item_id")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
         changed = both.where(~same).select("window_end_ms").distinct()
         corrected = both.join(changed, "window_end_ms", "left_semi")
-        self._write_cells(corrected, "corrections", revision=1)
+        self._write_cells(corrected, revision=1)
         return corrected.join(missed, "window_end_ms").select(
             "window_end_ms", "rnk", "old_item_id", "old_cnt",
             F.col("item_id").alias("new_item_id"), F.col("cnt").alias("new_cnt"), "missed_views",

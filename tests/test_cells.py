@@ -6,13 +6,17 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators import cells as ops
 from eventlens.plans import cells
-from eventlens.sources.cellstore import STORED_SCHEMA
+from eventlens.session import new_run_dir
+from eventlens.sources.cellstore import STORED_SCHEMA, CellStore
 from tests import cell_model
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -79,6 +83,30 @@ def test_store_apply_and_reads(spark, data):
     assert _same(cells.cells_compact(spark, d), [r[:6] for r in retained]) > 0
 
 
+def test_point_reads_touch_few_row_groups(spark):
+    """However many rows the table has, a compacted store keeps each in one place."""
+    store = CellStore(spark, new_run_dir(spark, "point_reads"))
+    put = [F.lit("t").alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("F").alias("family"), F.lit("q").alias("qualifier")]
+    for batch in range(3):
+        log = spark.range(batch * 3000, batch * 3000 + 4000).select(
+            *put, F.lit(batch).cast("long").alias("version"), F.lit(f"v{batch}").alias("value"), F.lit("put").alias("op"), F.col("id").alias("seq")
+        )
+        store.write(log)
+    before = cells.get_rows(store, "t", ["3500"]).collect()
+    assert [tuple(r) for r in before] == [("3500", "F", "q", "v1", 1)]
+    catalog = spark.createDataFrame([("t", "F", 1)], "table_name string, family string, max_versions int")
+    # As many files as a large table has.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    store.replace_all(cells.compacted(store.stored(), catalog))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert cells.get_rows(store, "t", ["3500"]).collect() == before
+    ranges = []
+    for file in store.stored().inputFiles():
+        footer = pq.ParquetFile(urlparse(file).path).metadata
+        ranges += [footer.row_group(i).column(1).statistics for i in range(footer.num_row_groups)]
+    assert len(ranges) == 8 and sum(r.min <= "3500" <= r.max for r in ranges) == 1
+
+
 def test_hot_row_with_many_puts_between_modifies(spark, monkeypatch):
     """One row holds most writes, over many spans of write ids (made-up log)."""
     monkeypatch.setattr(ops, "SPAN", 7)

@@ -34,7 +34,7 @@ def test_refresh_keeps_the_rules_of_the_store(spark):
         put("1", "History", "type", 5000, "equal version", 1), put("2", "History", "type", 9000, "newer", 2),
         put("1", "Location", "city", 1, "untouched", 3), ("user_profile", "3", None, None, 5000, None, "delete_row", 4),
     ]
-    store.write_batch(spark.createDataFrame(log, STORED_SCHEMA).select(*STORED_COLUMNS), "log")
+    store.write(spark.createDataFrame(log, STORED_SCHEMA).select(*STORED_COLUMNS))
     events = spark.createDataFrame([(u, 10, "pv", 5, datetime(2024, 1, 1), u, 0) for u in (1, 2, 3)], EVENTS)
     alerts = spark.createDataFrame([(1, 5)], "user_id bigint, ts_s bigint")
     want = [
