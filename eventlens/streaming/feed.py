@@ -1,9 +1,12 @@
-"""Per-micro-batch landing of the behaviour topic.
+"""Reading the behaviour topic as a stream: landing it as a typed table, copying it, and keeping
+count of how far each partition has been read.
 
-Each batch: drop landing copies (within the batch, and records already landed by
-earlier batches with an arrival time inside this batch's arrival span), strictly parse
-the values, quarantine refusals with their offset and reason, and return the accepted
-typed events.
+A record may be in the topic twice, as an exact copy.  Spark's state remembers the records of the
+last ``COPIES_WITHIN``, by arrival time, and drops those that come again; older ones are forgotten.
+Records that arrive out of order by more than that are refused by the watermark.
+
+``land_batch`` does the landing for streams with rules of their own about lateness: it keeps the
+keys of all records by the hour of their arrival.
 """
 
 from __future__ import annotations
@@ -26,6 +29,29 @@ LANDED_SCHEMA = (
 QUARANTINE_SCHEMA = "partition int, offset bigint, received_at timestamp, value string, reason string"
 
 
+COPIES_WITHIN = "1 day"
+POSITIONS_SCHEMA = "partition int, next_offset bigint, records bigint"
+
+
+def without_copies(records: DataFrame) -> DataFrame:
+    """A stream of topic records, each (partition, offset) once."""
+    return records.withWatermark("received_at", COPIES_WITHIN).dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
+def _write_parsed(parsed: DataFrame, batch_id: int, folders: BatchFolders, write_typed: bool = True) -> DataFrame:
+    """Quarantine refused records, and return the accepted ones as typed events."""
+    folders.write(
+        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "received_at", "value", "reason"),
+        "quarantine", batch_id,
+    )
+    accepted = parsed.where(F.col("reason").isNull()).select(
+        "partition", "offset", "received_at", "user_id", "item_id", "category_id", "behavior", "ts_s"
+    )
+    if write_typed:
+        folders.write(accepted, "events", batch_id)
+    return accepted
+
+
 def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typed: bool = True) -> DataFrame:
     """Land one micro-batch; returns its accepted events (LANDED_SCHEMA), checkpointed."""
     ensure_checkpoint_dir(batch.sparkSession)
@@ -40,28 +66,21 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
     parsed = parse_behavior(records, ["partition", "offset", "received_at", "value"])
     parsed = parsed.checkpoint(eager=True)
     folders.write_hourly(parsed.select("partition", "offset", "received_at"), "keys", batch_id, "received_at")
-    folders.write(
-        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "received_at", "value", "reason"),
-        "quarantine", batch_id,
-    )
-    accepted = parsed.where(F.col("reason").isNull()).select(
-        "partition", "offset", "received_at", "user_id", "item_id", "category_id", "behavior", "ts_s"
-    )
-    if write_typed:
-        folders.write(accepted, "events", batch_id)
-    return accepted
+    return _write_parsed(parsed, batch_id, folders, write_typed)
 
 
 def land_topic(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Append the accepted events of a topic to a typed table under ``root``, and refused records
     to a quarantine table; a later call with the same ``root`` goes on behind the last record."""
+    ensure_checkpoint_dir(spark)
     folders = BatchFolders(spark, root + "/state")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        land_batch(batch, batch_id, folders)
+        parsed = parse_behavior(batch, ["partition", "offset", "received_at", "value"]).checkpoint()
+        _write_parsed(parsed, batch_id, folders)
 
     query = (
-        source.writeStream.foreachBatch(land)
+        without_copies(source.select("partition", "offset", "received_at", "value")).writeStream.foreachBatch(land)
         .option("checkpointLocation", root + "/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -98,13 +117,29 @@ def decoded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_topic(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "topic"))
 
 
-def topic_read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed topic as a stream; per partition, the offset to go on from and the
-    number of records read."""
-    return read_positions(decoded_feed(spark, data_dir))
+def follow_positions(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Read a topic as far as it goes and return, for each partition, the offset to go on from and
+    the number of records read so far.
 
-
-def read_positions(records: DataFrame) -> DataFrame:
-    return records.groupBy("partition").agg(
+    Both are running totals in the stream's checkpoint, written out with every micro-batch as a
+    table of one row a partition.  A later call with the same ``root`` goes on from there.
+    """
+    folders = BatchFolders(spark, root + "/state")
+    positions = without_copies(source.select("partition", "offset", "received_at")).groupBy("partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("records")
     )
+    query = (
+        positions.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: folders.write(batch, "positions", batch_id))
+        .option("checkpointLocation", root + "/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    last = folders.last("positions")
+    return spark.createDataFrame([], POSITIONS_SCHEMA) if last is None else folders.read("positions", POSITIONS_SCHEMA, last)
+
+
+def topic_read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each partition of the landed topic has been read, after reading it as a stream."""
+    return follow_positions(spark, stream_table(spark, data_dir, "behavior_feed"), new_run_dir(spark, "positions"))

@@ -11,10 +11,11 @@ import os
 import tempfile
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import hot_items, hot_items_sql, lines_sql, logins_sql
+from eventlens.plans import feed_sql, hot_items, hot_items_sql, lines_sql, logins_sql
 from eventlens.plans.cells import cell_store_apply
 from eventlens.operators import admin
 from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA, read_table, stream_table
@@ -22,7 +23,7 @@ from eventlens.streaming import cells as stream_cells
 from eventlens.streaming import hot_items as stream_hot
 from eventlens.streaming import lines as stream_lines
 from eventlens.streaming import logins as stream_logins
-from eventlens.streaming.feed import decode_topic
+from eventlens.streaming.feed import decode_topic, follow_positions, land_topic
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -105,6 +106,34 @@ def test_hot_items_restart_and_replay(spark, sf001, con):
     assert_same(job.counts(include_final=False), con, hot_items_sql.STREAM_CLOSED_WINDOWS)
 
 
+def state_rows(spark, checkpoint):
+    return spark.read.format("statestore").option("operatorId", 0).load(checkpoint).count()
+
+
+@pytest.mark.parametrize(("job", "sql"), [(land_topic, feed_sql.BEHAVIOR_FEED_LANDING), (follow_positions, feed_sql.TOPIC_READ_POSITIONS)])
+def test_topic_restart_and_replay(spark, sf0001, job, sql):
+    """Copies in other micro-batches count once, and keys of old records are forgotten."""
+    scratch = tempfile.mkdtemp(prefix="topic-stream-")
+    files = split_by_arrival(sf0001, "behavior_feed", ["received_at", "offset"], 4, scratch)
+    # Each file begins with the last records of the one before.
+    for before, file in list(zip(files, files[1:]))[::-1]:
+        pq.write_table(pa.concat_tables([pq.read_table(before).slice(pq.read_metadata(before).num_rows - 50), pq.read_table(file)]), file)
+    order_mtimes(files)
+    restore = hide(files[2:])
+    root = scratch + "/run"
+
+    def src():
+        return stream_table(spark, scratch, "behavior_feed", max_files_per_trigger=1)
+
+    job(spark, src(), root)
+    restore()
+    job(spark, src(), root)
+    replay_last_batch(root)
+    assert_same(job(spark, src(), root), duck(sf0001), sql)
+    records = sum(pq.read_metadata(f).num_rows for f in files)
+    assert 0 < state_rows(spark, root + "/checkpoint") < records / 3
+
+
 def test_login_alerts_restart_and_replay(spark, sf001, con):
     scratch = tempfile.mkdtemp(prefix="login-stream-")
     files = split_by_arrival(sf001, "login_lines", ["received_at", "line_id"], 5, scratch)
