@@ -186,7 +186,11 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     level = F.floor(16 * F.log2("n"))
     levels = counts.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
     enough = levels["level"][levels["count"].cumsum() <= COMMON]
-    common = counts.where(level >= int(enough.min())).toPandas() if len(enough) else counts.limit(0).toPandas()
+    # The end of a text is always needed, also where too many words are as frequent.
+    wanted = F.col("word") == F.lit(END)
+    if len(enough):
+        wanted |= level >= int(enough.min())
+    common = counts.where(wanted).toPandas()
     common = common.sort_values(["n", "word"], ascending=[False, True])
     words = [END] + [w for w in map(bytes, common["word"]) if w != END]
     known = dict(zip(map(bytes, common["word"]), common["n"].tolist(), strict=True))

@@ -110,4 +110,5 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of each document, in words."""
-    return mix(read(spark, data_dir, "documents")).withColumn("taken", F.col("size") * F.col("copies"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", taken, "copies")

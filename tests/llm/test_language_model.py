@@ -41,3 +41,10 @@ def test_odd_rows(spark):
     assert found == [(0, 1, 1, 8), (1, 1, 1, 8), (2, 4, 4, 8), (2, 4, 4, 8)]
     assert [r.n_known for r in lm.scored(docs, F.lit(False)).collect()] == [0] * 4
     assert lm.scored(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_the_end_of_texts_is_counted_among_many_words_as_frequent(spark, monkeypatch):
+    monkeypatch.setattr(lm, "COMMON", 3)
+    docs = spark.createDataFrame([("a b c d e f",)], "text string")
+    words = lm.vocabulary(lm.count_tokens(docs))
+    assert words.count.tolist() == [1]

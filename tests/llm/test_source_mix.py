@@ -60,3 +60,8 @@ def test_odd_rows(spark):
     assert [(r.size, r.target, r.copies) for r in m.mix(docs).collect()] == [(0, 0.0, 0)] * 3
     assert m.mixed_documents(docs).count() == 0
     assert m.mix(docs.limit(0)).count() == 0
+
+
+def test_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "a b", "x")], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert m.document_mix(spark, str(tmp_path)).columns == ["doc_id", "size", "source_size", "target", "taken", "copies"]
