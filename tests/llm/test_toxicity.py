@@ -37,3 +37,19 @@ def test_odd_rows(spark):
         found = t.scored(docs, t.train(docs, known)).collect()
         assert len(found) == 4 and all(0 <= r.score <= 1 for r in found)
     assert t.scored(docs.limit(0), t.train(docs.limit(0), labels)).count() == 0
+
+
+def test_places_against_plain_counts(spark):
+    """Texts and words before, counted one by one, with every part left out in turn."""
+    draw = random.Random(3)
+    rows = [(" ".join(draw.choices("ab cd ef gh, ij's kl".split(), k=draw.randrange(9))), draw.randrange(2), draw.randrange(t.PARTS)) for _ in range(60)]
+    rows += [("copy of one text", 1, 2)] * 5 + [("ab ab cd ab ef ab", 0, 1), ("", 1, 0)]
+    found = {bytes(r.word): r for r in t._places(spark.createDataFrame(rows, "text string, label int, part int").repartition(3)).collect()}
+    split = lambda text: text.replace(",", "").encode().split()
+    assert set(found) == {w for text, _, _ in rows for w in split(text)}
+    for word, counts in found.items():
+        for label, name in enumerate(("ordinary", "toxic")):
+            for left_out in range(t.PARTS + 1):
+                used = [split(text) for text, of, part in rows if of == label and part != left_out]
+                befores = {b for words in used for b, w in zip([b"", *words], words, strict=False) if w == word}
+                assert counts[f"{name}_{left_out}"] == min(len(befores), sum(word in words for words in used))
