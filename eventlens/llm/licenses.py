@@ -1,19 +1,21 @@
-"""Find licence notices in texts by their wording and by conditional compression.
-
-The words around one that notices use are compared with every known notice, whatever line
-breaks and comment marks stand between them.  A notice is confirmed if its differences are at
-most a fifth of its words and none is in a word that tells licences apart, such as "Lesser".  With
-another version than all known ones, the licence is reported without a version.  Of notices
-that overlap, the one with most words in common is reported, then the one that saves most
-when it is the raw zstandard dictionary for the words found.  A null or empty text has no
-notices.
+"""Find licence notices in texts by conditional compression, and confirm them by their wording.
+
+Each block of words around one that notices use is compressed alone and with every known
+notice as raw zstandard dictionary.  The notices that save a part of their own length are the
+candidates; they are compared with the block word by word, whatever line breaks and comment
+marks stand between.  A notice is confirmed if its differences are at most a fifth of its
+words and none is in a word that tells licences apart, such as "Lesser".  With another version
+than all known ones, the licence is reported without a version.  Of notices that overlap, the
+one with most words in common is reported, then the one that saves most.  A null or empty text
+has no notices.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -41,6 +43,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work and dedicated it to the public domain."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License); you may not use this file except in compliance with the License."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
@@ -82,9 +85,13 @@ for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
     for _v in ("3.0", "4.0"):
         _last = "International" if _v == "4.0" else "Unported"
         NOTICES += [(f"CC-{_kind}-{_v}", f"Licensed under CC {_kind} {_v}."), (f"CC-{_kind}-{_v}", f"This work is licensed under a Creative Commons {_name} {_v} {_last} License.")]
+# Identifiers that texts are tagged with.
+TAGS = [(tag, tag) for tag in ("MIT", "ISC", "Zlib", "Unlicense", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "EPL-2.0", "BSL-1.0", "CC0-1.0")]
+TAGS += [(f"{short}-{v}", f"{short}-{v}{which}") for short, (_, versions) in GNU.items() for v in versions for which in ("", "-only", "-or-later")]
+NOTICES += [(short, f"{start} {tag}.") for short, tag in TAGS for start in ("SPDX-License-Identifier:", "Licensed under")]
 # Words that tell licences apart: they are never missing from a notice or put between its words.
 TELLING = frozenset(
-    "mit isc zlib unlicense bsd apache gnu general lesser library affero mozilla eclipse boost creative cc cc0 nc sa nd noncommercial sharealike noderivatives noderivs unencumbered".split()
+    "mit isc zlib unlicense bsd bsl apache gnu gpl lgpl agpl mpl epl general lesser library affero mozilla eclipse boost creative cc cc0 nc sa nd noncommercial sharealike noderivatives noderivs unencumbered".split()
 )
 # Each notice has a word with one of these in it.
 MARK = re.compile("licen|reserved|domain|permission|redistribut")
@@ -92,6 +99,13 @@ WORD = re.compile(r"[^\W_]+(?:[.+][^\W_]+)*")
 VERSION = re.compile(r"-[0-9].*")
 # Differences allowed for each word of a notice.
 ALLOWED = 0.2
+# Part of its own length that a notice saves of a block if it may stand there.
+SAVES = 0.25
+# Letters that aren't part of a repeat are stored as they are: a saving is then the length of what
+# block and notice share, and doesn't depend on how well the rest of the block compresses.
+PACKING = zstandard.ZstdCompressionParameters.from_level(
+    1, strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, write_content_size=False, write_dict_id=False
+)
 
 
 def _word(text: str) -> str:
@@ -102,27 +116,45 @@ def _words(text: str) -> list[str]:
     return [_word(w) for w in WORD.findall(text)]
 
 
-@lru_cache(1)
-def _templates() -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    found = []
-    for name, notice in NOTICES:
-        words = _words(notice)
-        known = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        found.append((name, words, _compressor(dict_data=known)))
-    return found
-
-
 def _cost(word: str) -> float:
     return math.inf if word in TELLING else 1
 
 
-def _compressor(**how) -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=3, write_content_size=False, write_dict_id=False, **how)
+class Packer:
+    """Compresses words, with those of a notice as dictionary if there is one."""
+
+    def __init__(self, notice: list[str] = ()):
+        how = {}
+        if notice:
+            how["dict_data"] = zstandard.ZstdCompressionDict(" ".join(notice).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            how["dict_data"].precompute_compress(compression_params=PACKING)
+        self.compress = zstandard.ZstdCompressor(compression_params=PACKING, **how).compress
+
+    def size(self, words: list[str]) -> int:
+        return len(self.compress(" ".join(words).encode()))
+
+
+@dataclass
+class Notice:
+    name: str
+    words: list[str]
+    packer: Packer
+
+    def __post_init__(self):
+        self.least = SAVES * len(" ".join(self.words))
+
+
+@lru_cache(1)
+def known_notices() -> tuple[Packer, list[Notice]]:
+    """What compresses without a notice, and all notices."""
+    return Packer(), [Notice(name, words, Packer(words)) for name, words in ((name, _words(notice)) for name, notice in NOTICES)]
 
 
-def _saved(known: zstandard.ZstdCompressor, words: list[str]) -> float:
-    data = " ".join(words).encode()
-    return round(1 - len(known.compress(data)) / len(_compressor().compress(data)), 3)
+def candidates(block: list[str]) -> list[Notice]:
+    """Notices that may stand in a block of words, because they help to compress it."""
+    plain, notices = known_notices()
+    size = plain.size(block)
+    return [n for n in notices if size - n.packer.size(block) >= n.least]
 
 
 def alignments(notice: list[str], words: list[str], most: float) -> Iterator[tuple[int, int, int]]:
@@ -146,36 +178,41 @@ def alignments(notice: list[str], words: list[str], most: float) -> Iterator[tup
             yield wrong, -start, at + 1
 
 
-def _regions(words: list[str]) -> Iterator[tuple[int, int]]:
-    """Parts of a text, as far around each mark as the longest notice can reach."""
-    reach = int(max(len(notice) for _, notice, _ in _templates()) * (1 + ALLOWED)) + 1
-    low = high = 0
+def _blocks(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Parts of a text, as far around each mark as the longest notice can reach.  Marks that
+    are near each other share a block, and blocks can overlap."""
+    reach = int(max(len(n.words) for n in known_notices()[1]) * (1 + ALLOWED)) + 1
+    near: list[int] = []
     for at in (n for n, word in enumerate(words) if MARK.search(word)):
-        if at - reach > high:
-            if high:
-                yield low, high
-            low = at - reach
-        high = min(at + reach, len(words))
-    if high:
-        yield low, high
+        if near and at - near[0] > reach:
+            yield max(near[0] - reach, 0), near[-1] + reach
+            near = []
+        near.append(at)
+    if near:
+        yield max(near[0] - reach, 0), near[-1] + reach
 
 
-def find_notices(text: str) -> list[dict]:
-    """Notices of one text in their order; ``start`` and ``end`` count code points."""
+def find_notices(text: str, choose: Callable[[list[str]], list[Notice]] = candidates) -> list[dict]:
+    """Notices of one text in their order; ``start`` and ``end`` count code points.  ``choose``
+    names the notices that are compared with a block."""
     if not MARK.search(text.lower()):
         return []
     places = list(WORD.finditer(text))
     words = [_word(m[0]) for m in places]
+    plain = known_notices()[0]
     found = []
-    for low, high in _regions(words):
-        region = words[low:high]
-        present = set(region)
-        for name, notice, known in _templates():
-            most = ALLOWED * len(notice)
-            if sum(_cost(w) for w in notice if w not in present) <= most:
-                for wrong, start, end in alignments(notice, region, most):
-                    same = all(w in region[start:end] for w in notice if w[0].isdigit())
-                    found.append((wrong - len(notice), wrong, -_saved(known, region[start:end]), low + start, low + end, name if same else VERSION.sub("", name)))
+    for low, high in _blocks(words):
+        block = words[low:high]
+        present = set(block)
+        for notice in choose(block):
+            most = ALLOWED * len(notice.words)
+            if sum(_cost(w) for w in notice.words if w not in present) > most:
+                continue
+            for wrong, start, end in alignments(notice.words, block, most):
+                part = block[start:end]
+                same = all(w in part for w in notice.words if w[0].isdigit())
+                saved = round(1 - notice.packer.size(part) / plain.size(part), 3)
+                found.append((wrong - len(notice.words), wrong, -saved, low + start, low + end, notice.name if same else VERSION.sub("", notice.name)))
     taken, notices = set(), []
     for _, wrong, saved, start, end, name in sorted(found):
         if taken.isdisjoint(range(start, end)):

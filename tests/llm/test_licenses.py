@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -49,6 +50,40 @@ def test_several_notices_on_one_line():
     assert found("All rights reserved. " + dict(li.NOTICES)["BSD-3-Clause"]) == ["proprietary", "BSD-3-Clause"]
 
 
+def test_tags():
+    found = lambda text: [n for n, _ in names(text)]
+    assert names("# SPDX-License-Identifier: MIT\nimport this") == [("MIT", "SPDX-License-Identifier: MIT")]
+    assert names("Licensed under GPL-3.0-or-later.") == [("GPL-3.0", "Licensed under GPL-3.0-or-later")]
+    assert found("Apache License\n   Version 2.0, January 2004\n") == ["Apache-2.0"]
+
+
+def changed_texts(n):
+    """Invented texts of random words around one or two notices with a few words changed."""
+    draw = random.Random(5)
+    other = [f"{a}{b}" for a in ("lo", "mar", "ti", "sen", "ru") for b in ("ka", "den", "pi", "stor", "license")]
+    for _ in range(n):
+        text = draw.choices(other[:-1], k=draw.randrange(150))
+        for _, notice in draw.sample(li.NOTICES, draw.choice([1, 1, 2])):
+            words = notice.split()
+            for _ in range(draw.randrange(len(words) // 4 + 1)):
+                at = draw.randrange(len(words))
+                words[at : at + draw.randrange(2)] = draw.choices(other, k=draw.randrange(2))
+            at = draw.randrange(len(text) + 1)
+            text[at:at] = words
+        yield " ".join(text)
+
+
+def test_compression_finds_what_comparing_with_all_notices_does():
+    every = lambda block: li.known_notices()[1]
+    texts = list(changed_texts(150))
+    assert [li.find_notices(t) for t in texts] == [li.find_notices(t, every) for t in texts]
+
+
+def test_nothing_is_found_without_compression(monkeypatch):
+    monkeypatch.setattr(li.Packer, "size", lambda self, words: len(" ".join(words)))
+    assert li.find_notices("Released under the MIT License.") == []
+
+
 def test_several_and_odd_texts(spark):
     text = "Released under the MIT License.\nAll rights reserved.\n"
     assert [n for n, _ in names(text)] == ["MIT", "proprietary"]
