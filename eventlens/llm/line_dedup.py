@@ -7,12 +7,13 @@ paragraphs; empty lines belong to the line before them.  Repeated runs are found
 2. Of each two neighbouring hashes the smaller is selected, which depends on these three lines
    alone.  One or two lines that are long enough to be deleted are always selected.  So
    documents that share a run of that length have a selected hash of it in common.
-3. Each selected place is joined to the place before it that has the same hash, and to the first.
-4. The lines of both documents are compared from there, back and forth, as far as they are equal.
+3. Texts with a selected hash that occurs more than once are compared exactly: from every line
+   on, and up to every line, the fewest lines with ``LEAST_CHARACTERS`` make a passage, and each
+   passage is looked up among the same passages of all texts.
 
-A run is deleted if one of these earlier places has all of it and it has at least
-``LEAST_CHARACTERS``; the first copy of everything stays.  So each shared run is found, but if the
-places compared have only a part of a run that some other text has whole, the rest of it stays.
+A passage is deleted unless it is the first of its kind, and passages that overlap or touch make one
+run.  So a line goes exactly if some earlier place has it within a run of at least
+``LEAST_CHARACTERS``; the first copy of everything stays.
 
 First is the smallest integer id, then the smaller hash of the row, then the place in the text;
 null ids come last.  Equal rows count as one row: nothing is deleted from one because of the
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.text import read, row_hash, unused_name, written
@@ -33,11 +34,8 @@ from eventlens.llm.text import read, row_hash, unused_name, written
 LEAST_CHARACTERS = 150
 LINE_END = r"(?<=\n|[.!?]\s)(?!\s*?\n)"
 NO_ID = 2**63 - 1
-# Hashes with so many places in a hundredth of all documents are dealt over ``SHARES`` tasks each.
-SAMPLED = 100
-COMMON_IN_SAMPLE = 100
-MOST_COMMON = 1_000
-SHARES = 64
+# Most passages have no more lines than this; looking at few lines first saves time.
+FEW_LINES = 4
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,57 +66,52 @@ def _lines(docs: DataFrame, key: str, text: str, least: int) -> DataFrame:
     return lines.select("row", "doc", "hashes", "sizes", _once(pairs, selected).alias("selected"))
 
 
-def _matches(lines: DataFrame) -> DataFrame:
-    """``row``, an earlier row with the same selected hash (``source``), and how many lines further
-    down the hash is (``shift``).
-
-    A passage that very many documents share would put all its places into one task.  Such hashes
-    show in a sample; each gets ``SHARES`` groups, and the first place of a group is joined to the
-    first of all.
-    """
-    places = lines.select("row", "doc", F.inline("selected"))
-    sample = places.where(F.pmod("row", F.lit(SAMPLED)) == 0).groupBy("gram").count().where(F.col("count") >= COMMON_IN_SAMPLE)
-    common = [r.gram for r in sample.orderBy(F.desc("count"), "gram").limit(MOST_COMMON).collect()]
-    place = F.struct("doc", "row", "line")
-    first_of_all = places.where(F.col("gram").isin(common)).groupBy("gram").agg(F.min(place).alias("first_of_all"))
-    share = F.when(F.col("first_of_all").isNotNull(), F.pmod("row", F.lit(SHARES)))
-    before = Window.partitionBy("gram", "share").orderBy("doc", "row", "line")
-    first = F.first(place).over(before.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        places.join(F.broadcast(first_of_all), "gram", "left")
-        .withColumn("share", share)
-        .select("row", "line", "share", "first_of_all", F.lag(place).over(before).alias("previous"), first.alias("first"))
-        .withColumn("first", F.when(F.col("previous").isNull() & F.col("share").isNotNull(), F.col("first_of_all")).otherwise(F.col("first")))
-        .select("row", "line", F.explode(F.array("previous", "first")).alias("source"))
-        .select("row", F.col("source.row").alias("source"), (F.col("line") - F.col("source.line")).alias("shift"))
-        .where("source is not null and (row != source or shift > 0)")
-        .distinct()
-    )
+def _reach(at: Column, step: int, least: int) -> Column:
+    """How many lines from ``at`` on, or up to it if ``step`` is -1, have ``least`` characters
+    together; null if all have too few."""
+    few = [sum((F.get("sizes", at + step * i) for i in range(1, n)), F.get("sizes", at)) for n in range(1, FEW_LINES + 1)]
+    # Only the first and the last line of a text can be empty.
+    most = F.lit(least + 2)
+    rest = F.slice("sizes", at + 1, most) if step > 0 else F.reverse(F.slice("sizes", F.greatest(at + 2 - most, F.lit(1)), F.least(at + 1, most)))
+    state = lambda lines, characters: F.struct(lines.alias("lines"), characters.alias("characters"))
+    add = lambda s, size: F.when(s.characters >= least, s).otherwise(state(s.lines + 1, s.characters + size))
+    many = F.aggregate(rest, state(F.lit(0), F.lit(0)), add, lambda s: F.when(s.characters >= least, s.lines))
+    return F.coalesce(*(F.when(characters >= least, n) for n, characters in enumerate(few, 1)), many)
+
+
+def _passages(lines: DataFrame, least: int) -> DataFrame:
+    """``row``, ``doc``, and the hash (``passage``), first line and end of the shortest passages that
+    begin or end at each line."""
+    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    begun = F.transform("sizes", lambda _, at: span(at, at + _reach(at, 1, least)))
+    ended = F.transform("sizes", lambda _, at: span(at + 1 - _reach(at, -1, least), at + 1))
+    both = _once(begun, lambda begun: F.concat(
+        F.filter(begun, lambda s: s.end.isNotNull()), F.filter(ended, lambda s: s.end != F.get(begun, s.start).end)
+    ))
+    marked = lambda s: F.struct(F.xxhash64(F.slice("hashes", s.start + 1, s.end - s.start)).alias("passage"), s.start.alias("start"), s.end.alias("end"))
+    return lines.select("row", "doc", F.inline(F.transform(both, marked)))
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_CHARACTERS) -> DataFrame:
     """``row`` (the hash of a whole row of ``docs``) and its ``runs`` to delete, each with the
-    numbers of its first line and of the line behind it, from 0.  Runs can overlap."""
+    numbers of its first line and of the line behind it, from 0."""
     lines = written(_lines(docs, key, text, least), "line_dedup")
-    contents = lines.select("row", "hashes", "sizes").dropDuplicates(["row"])
-    earlier = contents.select(F.col("row").alias("source"), F.col("hashes").alias("earlier"))
-    overlap = F.sequence(F.greatest(F.col("shift"), F.lit(0)), F.least(F.size("hashes"), F.size("earlier") + F.col("shift")) - 1)
-    same = F.filter(overlap, lambda at: F.get("hashes", at) == F.get("earlier", at - F.col("shift")))
-
-    def runs(same: Column) -> Column:
-        """A run begins where the equal line before isn't the neighbour, and ends likewise."""
-        ends = lambda step: F.filter(same, lambda line, at: ~(line + step).eqNullSafe(F.get(same, at + step)))
+    grams = lines.select("row", F.explode("selected.gram").alias("gram"))
+    shared = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    candidates = grams.join(shared, "gram", "left_semi").select("row").distinct()
+    passages = written(_passages(lines.join(candidates, "row", "left_semi"), least), "line_dedup")
+
+    place = F.struct("doc", "row", "start")
+    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    repeated = passages.join(first.select("passage", "first"), "passage").where(place > F.col("first"))
+
+    def runs(found: Column) -> Column:
+        """A run begins where the line before isn't found, and ends likewise."""
+        ends = lambda step: F.filter(found, lambda line, at: ~(line + step).eqNullSafe(F.get(found, at + step)))
         return F.zip_with(ends(-1), ends(1), lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
 
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.size("hashes").alias("end")))
-    found = F.when((F.col("shift") == 0) & (F.col("hashes") == F.col("earlier")), whole).otherwise(_once(same, runs))
-    size = lambda run: F.aggregate(F.slice("sizes", run.start + 1, run.end - run.start), F.lit(0).cast("long"), lambda total, s: total + s)
-    deleted = (
-        _matches(lines).join(contents, "row").join(earlier, "source")
-        .select("row", F.filter(found, lambda run: size(run) >= least).alias("runs"))
-        .where(F.size("runs") > 0)
-        .groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("runs")))).alias("runs"))
-    )
+    found = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
+    deleted = repeated.groupBy("row").agg(F.sort_array(F.array_distinct(found)).alias("found")).select("row", _once(F.col("found"), runs).alias("runs"))
     # Written, so that the optimizer knows the size before it moves any texts.
     return written(deleted, "line_dedup")
 

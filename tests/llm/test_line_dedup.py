@@ -100,13 +100,9 @@ def plain(rows):
     return left
 
 
-@pytest.mark.parametrize(("common", "cut"), [(d.COMMON_IN_SAMPLE, 0.3), (1, 0)])
-def test_against_comparing_all_lines(spark, monkeypatch, common, cut):
-    """Passages of one to nine lines in random places of random texts, and some passages cut.  If
-    all hashes count as common, fewer texts are compared, so passages are whole there."""
-    monkeypatch.setattr(d, "COMMON_IN_SAMPLE", common)
-    monkeypatch.setattr(d, "SAMPLED", 100 if common > 1 else 1)
-    monkeypatch.setattr(d, "SHARES", 3)
+@pytest.mark.parametrize("cut", [0.3, 0])
+def test_against_comparing_all_lines(spark, cut):
+    """Passages of one to nine lines in random places of random texts, and some passages cut."""
     draw = random.Random(11)
     passages = [[sentences(1000 + 10 * p + i, 1, draw.choice([2, 5, 9, 30]))[0] for i in range(draw.randint(1, 9))] for p in range(12)]
     rows = []
@@ -123,6 +119,18 @@ def test_against_comparing_all_lines(spark, monkeypatch, common, cut):
     assert sum(wanted[key] != text for key, text in rows) > 30
 
 
+def test_whole_run_is_neither_in_the_first_nor_in_the_last_text(spark):
+    """Every other text has all of a passage; those in between, and the first, have two thirds."""
+    rows = []
+    for p in range(6):
+        lines = sentences(70 + p, 3, 10)
+        assert len("".join(lines[:2])) < d.LEAST_CHARACTERS < len("".join(lines)) - 3
+        for _ in range(8):
+            i = len(rows)
+            rows.append((i, "".join(sentences(600 + i, 2)) + "".join(lines[: 2 + i % 2]) + "".join(sentences(700 + i, 2))))
+    assert cleaned(spark, rows) == plain(rows)
+
+
 def test_no_earlier_text_has_the_whole_run(spark):
     a, b, c, e = ("".join(sentences(20 + i, 1, 11)) for i in range(4))
     around = lambda i, text: "".join(sentences(300 + i, 2)) + text + "".join(sentences(400 + i, 2))
