@@ -8,7 +8,7 @@ record at ``ts`` therefore lies in the ``size_s / slide_s`` windows whose end is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import floor_to, is_usual_time
@@ -36,6 +36,29 @@ def assign_windows(
     return df.withColumn(end_col, F.explode(window_ends(F.col(ts_col), size_s, slide_s)))
 
 
+def window_changes(first_end: Column, behind: Column, **amounts: Column) -> Column:
+    """Two rows for ``running_windows``: the amounts come in with one window and go with another."""
+    change = lambda end, sign: F.struct(end.alias("window_end_s"), *((sign * amount).alias(name) for name, amount in amounts.items()))
+    return F.inline(F.array(change(first_end, 1), change(behind, -1)))
+
+
+def running_windows(changes: DataFrame, key_cols: list[str], amounts: list[str], slide_s: int = FIVE_MINUTES_S) -> DataFrame:
+    """The ``amounts`` of every (window_end_s, *key_cols) whose first amount isn't 0.
+
+    Two changes a record are added up instead of the record once in each of its windows, so
+    windows fan out only in the result.  A key has at most one row a window behind the first shuffle.
+    """
+    per_end = changes.groupBy(*key_cols, "window_end_s").agg(*(F.sum(a).alias(a) for a in amounts))
+    in_order = Window.partitionBy(*key_cols).orderBy("window_end_s")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    held = per_end.select(
+        *key_cols, F.col("window_end_s").alias("_from"), F.lead("window_end_s").over(in_order).alias("_next"),
+        *(F.sum(a).over(so_far).alias(a) for a in amounts),
+    ).where(F.col(amounts[0]) > 0)
+    ends = F.sequence("_from", F.col("_next") - slide_s, F.lit(slide_s).cast("bigint"))
+    return held.select(F.explode(ends).alias("window_end_s"), *key_cols, *amounts)
+
+
 def windowed_counts(
     df: DataFrame,
     key_cols: list[str],
@@ -43,14 +66,11 @@ def windowed_counts(
     size_s: int = HOUR_S,
     slide_s: int = FIVE_MINUTES_S,
 ) -> DataFrame:
-    """Rows per (window_end_ms, *key_cols); windows without rows give nothing.
-
-    The window fan-out happens before the aggregation's map-side partial count, so only
-    one partial row per (window, key) and task crosses the shuffle, however hot a key is.
-    """
-    return (
-        assign_windows(df.select(ts_col, *key_cols), ts_col, size_s, slide_s)
-        .groupBy("window_end_s", *key_cols)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select((F.col("window_end_s") * 1000).alias("window_end_ms"), *key_cols, "cnt")
+    """Rows per (window_end_ms, *key_cols); windows without rows give nothing."""
+    pane = floor_to(F.col(ts_col), slide_s)
+    changes = df.where(is_usual_time(F.col(ts_col))).select(
+        *key_cols, window_changes(pane + slide_s, pane + size_s + slide_s, cnt=F.lit(1))
+    )
+    return running_windows(changes, key_cols, ["cnt"], slide_s).select(
+        (F.col("window_end_s") * 1000).alias("window_end_ms"), *key_cols, "cnt"
     )
