@@ -7,20 +7,20 @@ the batch form treats nothing as late (the streaming form in ``eventlens.streami
 applies the arrival-order watermark).
 
 Plan shape of the flagship ranking: scan (``partition, offset, value``) -> parse and keep
-views -> drop landing copies (shuffle on the record key) -> fan out to 12 windows ->
-partial count -> shuffle on (window, item) -> final count -> per-window top-5, limited per
-task before the shuffle on window -> report per window.
+views -> drop landing copies (shuffle on the record key) -> running counts per item, from what
+comes into and leaves each window -> per-window top-5, limited per task before the shuffle on
+window -> report per window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.render import count_label, report_body, report_header
 from eventlens.functions.timecols import floor_to, is_usual_time
 from eventlens.operators.ranking import top_n, top_n_per_group
-from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, windowed_counts
+from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, running_windows, windowed_counts
 from eventlens.plans.feed import VIEW, accepted_events, page_views
 from eventlens.session import ensure_checkpoint_dir, new_run_dir
 from eventlens.sources.tables import read_table
@@ -114,27 +114,37 @@ def hot_categories_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pane_user_views(views: DataFrame, key: str, other: str) -> DataFrame:
-    """Views per (5-minute pane, key, other): collapses repeat views before the 12x fan-out."""
+    """Views per (5-minute pane, key, other)."""
     return views.groupBy(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), key, other).agg(
         F.count(F.lit(1)).alias("views")
     )
 
 
-def _window_distinct(views: DataFrame, key: str, other: str) -> DataFrame:
-    """Per (window, key): views and distinct ``other`` values.
+def _presence_changes(panes: DataFrame, ids: list[str], kept: list[str]) -> DataFrame:
+    """Changes of ``views`` and ``distinct_other`` from ``views`` per (pane_s, *ids).
 
-    Panes are 5 minutes and windows are whole panes, so a (pane, key, other) group lies in
-    exactly the windows of its pane; the fan-out runs on the pre-aggregated panes.
+    An id that is back within the hour stays in the windows between, so it comes in and goes
+    only once for each such stretch.
     """
-    panes = _pane_user_views(views, key, other)
-    per_window = (
-        assign_windows(panes, "pane_s")
-        .groupBy("window_end_s", key, other)
-        .agg(F.sum("views").alias("views"))
+    in_order = Window.partitionBy(*ids).orderBy("pane_s")
+    pane = F.col("pane_s")
+    away = lambda gap: (F.coalesce(gap, F.lit(HOUR_S)) >= HOUR_S).cast("int")
+    seen = panes.select(
+        *kept, "pane_s", "views",
+        away(pane - F.lag("pane_s").over(in_order)).alias("comes"), away(F.lead("pane_s").over(in_order) - pane).alias("goes"),
     )
-    return per_window.groupBy("window_end_s", key).agg(
-        F.count(F.lit(1)).alias("distinct_other"), F.sum("views").cast("bigint").alias("views")
-    ).withColumn("window_end_ms", F.col("window_end_s") * 1000).drop("window_end_s")
+    change = lambda end, views, ids: F.struct(end.alias("window_end_s"), views.alias("views"), ids.alias("distinct_other"))
+    return seen.select(*kept, F.inline(F.array(
+        change(pane + FIVE_MINUTES_S, F.col("views"), F.col("comes")),
+        change(pane + HOUR_S + FIVE_MINUTES_S, -F.col("views"), -F.col("goes")),
+    )))
+
+
+def _window_distinct(views: DataFrame, key: str, other: str) -> DataFrame:
+    """Per (window, key): views and distinct ``other`` values."""
+    panes = _pane_user_views(views.where(is_usual_time(F.col("ts_s"))), key, other)
+    per_window = running_windows(_presence_changes(panes, [key, other], [key]), [key], ["views", "distinct_other"])
+    return per_window.withColumn("window_end_ms", F.col("window_end_s") * 1000).drop("window_end_s")
 
 
 def hot_items_by_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
