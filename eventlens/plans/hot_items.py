@@ -166,19 +166,18 @@ def top_viewers_per_window(spark: SparkSession, data_dir: str, n: int = 3) -> Da
 def window_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, distinct users and distinct items per sliding hour window.
 
-    Each view becomes one user and one item of its 5-minute pane.  Repeats collapse per pane,
-    then fan out to the 12 windows and collapse again, so the feed is read once and distinct
-    counts are exact.
+    Each view becomes one user and one item of its 5-minute pane, so the feed is read once and
+    distinct counts are exact.
     """
     seen = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "item"))))
     panes = (
-        _views(spark, data_dir).select(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), seen)
-        .groupBy("pane_s", "kind", "id").agg(F.count(F.lit(1)).alias("cnt"))
+        _views(spark, data_dir).where(is_usual_time(F.col("ts_s"))).select(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), seen)
+        .groupBy("pane_s", "kind", "id").agg(F.count(F.lit(1)).alias("views"))
     )
-    ids = assign_windows(panes, "pane_s").groupBy("window_end_s", "kind", "id").agg(F.sum("cnt").alias("cnt"))
-    is_user = F.col("kind") == "user"
-    return ids.groupBy("window_end_s").agg(
-        F.sum(F.when(is_user, F.col("cnt"))).alias("views"), F.count_if(is_user).alias("users"), F.count_if(~is_user).alias("items")
+    kinds = running_windows(_presence_changes(panes, ["kind", "id"], ["kind"]), ["kind"], ["views", "distinct_other"])
+    of = lambda kind, column: F.max(F.when(F.col("kind") == kind, F.col(column)))
+    return kinds.groupBy("window_end_s").agg(
+        of("user", "views").alias("views"), of("user", "distinct_other").alias("users"), of("item", "distinct_other").alias("items")
     ).select((F.col("window_end_s") * 1000).alias("window_end_ms"), "views", "users", "items")
 
 
