@@ -22,7 +22,7 @@ from eventlens.functions.timecols import floor_to, is_usual_time
 from eventlens.operators.ranking import top_n, top_n_per_group
 from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, running_windows, windowed_counts
 from eventlens.plans.feed import VIEW, accepted_events, page_views
-from eventlens.session import ensure_checkpoint_dir, new_run_dir
+from eventlens.session import ensure_checkpoint_dir, new_run_dir, shuffle_partitions
 from eventlens.sources.tables import read_table
 
 TOP_N = 5
@@ -261,7 +261,9 @@ def item_window_distinct_users_approx(spark: SparkSession, data_dir: str, log2_s
         _views(spark, data_dir).groupBy(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), "item_id")
         .agg(F.count(F.lit(1)).alias("cnt"), F.hll_sketch_agg("user_id", log2_size).alias("viewers"))
     )
-    windows = assign_windows(panes, "pane_s").groupBy("window_end_s", "item_id").agg(
+    # Dealt by item, the sketches fan out to their windows behind the last shuffle.
+    by_item = panes.repartition(shuffle_partitions(spark), "item_id")
+    windows = assign_windows(by_item, "pane_s").groupBy("window_end_s", "item_id").agg(
         F.sum("cnt").alias("views"), F.hll_sketch_estimate(F.hll_union_agg("viewers")).alias("users_est")
     )
     return windows.select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "views", F.least("users_est", "views").alias("users_est"))
