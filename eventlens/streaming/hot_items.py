@@ -5,9 +5,8 @@ Per micro-batch (see ``eventlens.streaming`` for the state discipline):
 1. land the batch (dedup, strict parse, quarantine) - ``streaming.feed``;
 2. per-record watermark = highest earlier event time (this batch in arrival order,
    seeded with the maximum carried from earlier batches) minus 3 s;
-3. views fan out to their 12 windows; a view is left out of every window whose end is
-   at or behind its watermark (recorded in the ``late_views`` side output) and still
-   counts in its other windows;
+3. a view is left out of every window whose end is at or behind its watermark (recorded
+   in the ``late_views`` side output) and still counts in its other windows;
 4. the batch's (window, item) counts are added to the open-window counts carried from
    the previous batch;
 5. windows whose end is now at or behind the stream watermark are final: they are
@@ -25,11 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.timecols import is_usual_time
+from eventlens.functions.timecols import floor_to, is_usual_time
 from eventlens.operators import admin
 from eventlens.operators.arrival import prior_max
 from eventlens.operators.cells import judge, latest_cells, visible_versions, with_version
-from eventlens.operators.windows import HOUR_S, window_ends
+from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, running_windows, window_changes
 from eventlens.plans.feed import ARRIVAL_ORDER, VIEW, WATERMARK_DELAY_S
 from eventlens.plans.hot_items import item_window_counts, rank_items, render_reports
 from eventlens.session import new_run_dir
@@ -88,16 +87,19 @@ class HotItemsStream:
         ).withColumn(
             "watermark_s", F.greatest(F.col("prior_max_ts") - F.lit(self.delay_s), F.lit(closed_s).cast("bigint"))
         ).checkpoint(eager=True)
+        pane = floor_to(F.col("ts_s"), FIVE_MINUTES_S)
+        windows = HOUR_S // FIVE_MINUTES_S
+        behind = F.coalesce((floor_to(F.col("watermark_s"), FIVE_MINUTES_S) - pane) / FIVE_MINUTES_S, F.lit(0))
         views = marked.where(F.col("behavior") == VIEW).select(
             "partition", "offset", "item_id", "ts_s", "watermark_s",
-            F.explode(window_ends(F.col("ts_s"))).alias("window_end_s"),
+            F.greatest(F.lit(0), F.least(F.lit(windows), behind)).cast("int").alias("windows_dropped"),
         )
-        late_pair = F.col("watermark_s").isNotNull() & (F.col("window_end_s") <= F.col("watermark_s"))
-        late = views.where(late_pair).groupBy("partition", "offset", "item_id", "ts_s", "watermark_s").agg(
-            F.count(F.lit(1)).cast("int").alias("windows_dropped")
+        self.folders.write(views.where("windows_dropped > 0"), "late_views", batch_id)
+        first_end = pane + (F.col("windows_dropped") + 1) * FIVE_MINUTES_S
+        changes = views.where(F.col("windows_dropped") < windows).select(
+            "item_id", window_changes(first_end, pane + HOUR_S + FIVE_MINUTES_S, cnt=F.lit(1))
         )
-        self.folders.write(late, "late_views", batch_id)
-        batch_counts = views.where(~late_pair).groupBy("window_end_s", "item_id").agg(F.count(F.lit(1)).alias("cnt"))
+        batch_counts = running_windows(changes, ["item_id"], ["cnt"])
 
         batch_max = marked.agg(F.max("ts_s")).first()[0]
         top = [v for v in (carried, batch_max) if v is not None]
