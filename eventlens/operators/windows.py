@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timecols import floor_to, is_usual_time
+from eventlens.session import shuffle_partitions
 
 HOUR_S = 3600
 FIVE_MINUTES_S = 300
@@ -42,21 +43,33 @@ def window_changes(first_end: Column, behind: Column, **amounts: Column) -> Colu
     return F.inline(F.array(change(first_end, 1), change(behind, -1)))
 
 
-def running_windows(changes: DataFrame, key_cols: list[str], amounts: list[str], slide_s: int = FIVE_MINUTES_S) -> DataFrame:
-    """The ``amounts`` of every (window_end_s, *key_cols) whose first amount isn't 0.
+def running_stretches(changes: DataFrame, key_cols: list[str], amounts: list[str]) -> DataFrame:
+    """The ``amounts`` of each key, with the first window end (``_from``) that has them and the
+    first behind it that doesn't (``_next``); only where the first amount isn't 0.
 
-    Two changes a record are added up instead of the record once in each of its windows, so
-    windows fan out only in the result.  A key has at most one row a window behind the first shuffle.
+    Two changes a record are added up instead of the record once in each of its windows.  A key
+    has at most one row a window behind the first shuffle.  The second deals the keys over all
+    shuffle partitions, however small: each row becomes many windows behind it.
     """
     per_end = changes.groupBy(*key_cols, "window_end_s").agg(*(F.sum(a).alias(a) for a in amounts))
+    per_end = per_end.repartition(shuffle_partitions(changes.sparkSession), *key_cols)
     in_order = Window.partitionBy(*key_cols).orderBy("window_end_s")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    held = per_end.select(
+    return per_end.select(
         *key_cols, F.col("window_end_s").alias("_from"), F.lead("window_end_s").over(in_order).alias("_next"),
         *(F.sum(a).over(so_far).alias(a) for a in amounts),
     ).where(F.col(amounts[0]) > 0)
+
+
+def each_window(stretches: DataFrame, slide_s: int = FIVE_MINUTES_S) -> DataFrame:
+    """The rows of ``running_stretches`` once for every window, named by ``window_end_s``."""
     ends = F.sequence("_from", F.col("_next") - slide_s, F.lit(slide_s).cast("bigint"))
-    return held.select(F.explode(ends).alias("window_end_s"), *key_cols, *amounts)
+    return stretches.select(F.explode(ends).alias("window_end_s"), *(c for c in stretches.columns if c not in ("_from", "_next")))
+
+
+def running_windows(changes: DataFrame, key_cols: list[str], amounts: list[str], slide_s: int = FIVE_MINUTES_S) -> DataFrame:
+    """The ``amounts`` of every (window_end_s, *key_cols) whose first amount isn't 0."""
+    return each_window(running_stretches(changes, key_cols, amounts), slide_s)
 
 
 def windowed_counts(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import cells, feed, hot_items, lines, logins
@@ -26,6 +27,13 @@ def test_parse_runs_once_per_record(spark, sf0001):
     assert plan.count("regexp_replace") == 1
 
 
+@pytest.mark.parametrize("query", ["hot_items_topn"])
+def test_windows_fan_out_in_small_tasks(spark, sf0001, query):
+    """Records and items are dealt over all shuffle partitions, and small ones aren't put together."""
+    plan = _plan(getattr(hot_items, query)(spark, sf0001))
+    assert "hashpartitioning(partition" in plan and plan.count("REPARTITION_BY_NUM") >= 2
+
+
 def test_login_alerts_stay_in_jvm(spark, sf0001):
     plan = _plan(logins.login_fail_alerts(spark, sf0001))
     assert "Python" not in plan
