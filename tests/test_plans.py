@@ -27,7 +27,7 @@ def test_parse_runs_once_per_record(spark, sf0001):
     assert plan.count("regexp_replace") == 1
 
 
-@pytest.mark.parametrize("query", ["hot_items_topn", "hot_items_report", "hot_items_rank_changes"])
+@pytest.mark.parametrize("query", ["item_count_labels", "hot_items_topn", "hot_items_report", "hot_items_rank_changes"])
 def test_windows_fan_out_in_small_tasks(spark, sf0001, query):
     """Records and items are dealt over all shuffle partitions, and small ones aren't put together."""
     plan = _plan(getattr(hot_items, query)(spark, sf0001))
