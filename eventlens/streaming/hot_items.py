@@ -7,8 +7,8 @@ Per micro-batch (see ``eventlens.streaming`` for the state discipline):
    seeded with the maximum carried from earlier batches) minus 3 s;
 3. a view is left out of every window whose end is at or behind its watermark (recorded
    in the ``late_views`` side output) and still counts in its other windows;
-4. the batch's (window, item) counts are added to the open-window counts carried from
-   the previous batch;
+4. the views and the open-window counts carried from the previous batch are added up to
+   running counts per item;
 5. windows whose end is now at or behind the stream watermark are final: they are
    ranked, rendered, written (rankings, counts, text reports, ``window_rank`` cells) and
    leave the state.  No later record can reach a closed window, because its own
@@ -28,7 +28,7 @@ from eventlens.functions.timecols import floor_to, is_usual_time
 from eventlens.operators import admin
 from eventlens.operators.arrival import prior_max
 from eventlens.operators.cells import judge, latest_cells, visible_versions, with_version
-from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, running_windows, window_changes
+from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, each_window, running_stretches, window_changes
 from eventlens.plans.feed import ARRIVAL_ORDER, VIEW, WATERMARK_DELAY_S
 from eventlens.plans.hot_items import item_window_counts, rank_items, render_reports
 from eventlens.session import new_run_dir
@@ -99,20 +99,19 @@ class HotItemsStream:
         changes = views.where(F.col("windows_dropped") < windows).select(
             "item_id", window_changes(first_end, pane + HOUR_S + FIVE_MINUTES_S, cnt=F.lit(1))
         )
-        batch_counts = running_windows(changes, ["item_id"], ["cnt"])
+        open_end = F.call_function("div", F.col("window_end_ms"), F.lit(1000))
+        carried_changes = open_before.select("item_id", window_changes(open_end, open_end + FIVE_MINUTES_S, cnt=F.col("cnt")))
+        # Kept as stretches of windows, which are fewer than the windows themselves.
+        stretches = running_stretches(changes.unionByName(carried_changes), ["item_id"], ["cnt"]).checkpoint(eager=True)
+        counts = each_window(stretches).select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "cnt")
 
         batch_max = marked.agg(F.max("ts_s")).first()[0]
         top = [v for v in (carried, batch_max) if v is not None]
         new_max = max(top) if top else None
-        counts = open_before.select((F.col("window_end_ms") / 1000).cast("bigint").alias("window_end_s"),
-                                    "item_id", "cnt").unionByName(batch_counts).groupBy(
-            "window_end_s", "item_id").agg(F.sum("cnt").cast("bigint").alias("cnt")).select(
-            (F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "cnt")
         if new_max is None:
             closed_cond = F.lit(False)
         else:
             closed_cond = F.col("window_end_ms") <= F.lit((new_max - self.delay_s) * 1000)
-        counts = counts.checkpoint(eager=True)
         self._emit(counts.where(closed_cond), str(batch_id))
         self.folders.write(counts.where(~closed_cond), "open", batch_id)
         self.folders.write(self.spark.createDataFrame([(new_max, closed_s)], PROGRESS_SCHEMA), "progress", batch_id)

@@ -38,9 +38,12 @@ class BatchFolders:
         return max((int(b) for b in self.batches(name) if b.isdigit()), default=None)
 
     def write_hourly(self, df: DataFrame, name: str, batch_id: int, time: str) -> None:
-        """Store rows by the hour of ``time``; writing a batch again replaces only its rows."""
+        """Store rows by the hour of ``time``; writing a batch again replaces only its rows.
+
+        Each task gets a range of times, so it writes few files and not one for every hour."""
         hour = F.floor(F.unix_seconds(time) / 3600)
-        df.withColumns({"hour": hour, "batch": F.lit(batch_id)}).write.mode("overwrite").option(
+        in_order = df.repartitionByRange(time, *(c for c in df.columns if c != time))
+        in_order.withColumns({"hour": hour, "batch": F.lit(batch_id)}).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("hour", "batch").parquet(self.path(name))
 

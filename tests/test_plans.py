@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators.arrival import prior_max
 from eventlens.plans import cells, feed, hot_items, lines, logins
 from eventlens.session import work_dir
 from eventlens.sources.tables import read_table
@@ -34,6 +35,11 @@ def test_windows_fan_out_in_small_tasks(spark, sf0001, query):
     assert "hashpartitioning(partition" in plan and plan.count("REPARTITION_BY_NUM") >= 2
 
 
+def test_running_maximum_sorts_one_range_at_a_time(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 ts_s")
+    assert "REPARTITION_BY_NUM" in _plan(prior_max(rows, ["id"], "ts_s"))
+
+
 def test_login_alerts_stay_in_jvm(spark, sf0001):
     plan = _plan(logins.login_fail_alerts(spark, sf0001))
     assert "Python" not in plan

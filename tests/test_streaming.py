@@ -18,12 +18,14 @@ import pytest
 from eventlens.plans import feed_sql, hot_items, hot_items_sql, lines_sql, logins_sql
 from eventlens.plans.cells import cell_store_apply
 from eventlens.operators import admin
+from eventlens.session import new_run_dir
 from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA, read_table, stream_table
 from eventlens.streaming import cells as stream_cells
 from eventlens.streaming import hot_items as stream_hot
 from eventlens.streaming import lines as stream_lines
 from eventlens.streaming import logins as stream_logins
 from eventlens.streaming.feed import decode_topic, follow_positions, land_topic
+from eventlens.streaming.state import BatchFolders
 from tests.compare import assert_same, duck, spark_rows
 
 
@@ -245,3 +247,11 @@ def test_topic_is_read_on_from_where_it_ended(spark, tmp_path):
         found = decode_topic(spark, stream_table(spark, folder, "behavior_feed"), root)
         assert found.count() == 10 * part + 10
     assert spark.read.parquet(root + "/records").count() == 20
+
+
+def test_hourly_rows_lie_in_few_files(spark):
+    folders = BatchFolders(spark, new_run_dir(spark, "hours"))
+    rows = spark.range(2000).selectExpr("id", "timestamp_seconds(id * 60) at").repartition(16)
+    folders.write_hourly(rows, "rows", 0, "at")
+    stored = folders.read_hours("rows", "id bigint, at timestamp", 0, 33)
+    assert stored.count() == 2000 and len(stored.inputFiles()) <= 34 + 8
