@@ -151,3 +151,13 @@ def test_different_rows_with_one_id(spark, key):
 def test_very_long_text(spark):
     text = "".join(sentences(9, 10_000, 6))
     assert cleaned(spark, [(1, text), (2, "First. " + text + "Last.")]) == {1: text, 2: "First. Last."}
+
+
+def test_only_passages_with_a_common_hash_are_compared(spark):
+    """Two long made-up texts share three lines, so only the passages there can occur twice."""
+    shared = "".join(sentences(30, 3, 10))
+    rows = [(i, "".join(sentences(800 + i, 100)) + shared + "".join(sentences(900 + i, 100))) for i in range(2)]
+    lines = d._lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", d.LEAST_CHARACTERS)
+    found = d._passages(lines.join(d._shared(lines), "row")).collect()
+    assert len(found) == 2 and all(1 <= len(r.passages) <= 6 for r in found)
+    assert cleaned(spark, rows) == {0: rows[0][1], 1: rows[1][1].replace(shared, "")}
