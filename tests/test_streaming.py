@@ -14,10 +14,12 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import feed_sql, hot_items, hot_items_sql, lines_sql, logins_sql
 from eventlens.plans.cells import cell_store_apply
 from eventlens.operators import admin
+from eventlens.operators.arrival import prior_max
 from eventlens.session import new_run_dir
 from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA, read_table, stream_table
 from eventlens.streaming import cells as stream_cells
@@ -255,3 +257,11 @@ def test_hourly_rows_lie_in_few_files(spark):
     folders.write_hourly(rows, "rows", 0, "at")
     stored = folders.read_hours("rows", "id bigint, at timestamp", 0, 33)
     assert stored.count() == 2000 and len(stored.inputFiles()) <= 34 + 8
+
+
+def test_running_maximum_in_even_tasks(spark):
+    """Every range of arrivals is a task of its own."""
+    rows = spark.range(6400).withColumn("ts_s", F.col("id") % 100)
+    found = prior_max(rows, ["id"], "ts_s", ranges=32)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 400
