@@ -56,7 +56,7 @@ def land_batch(batch: DataFrame, batch_id: int, folders: BatchFolders, write_typ
     """Land one micro-batch; returns its accepted events (LANDED_SCHEMA), checkpointed."""
     ensure_checkpoint_dir(batch.sparkSession)
     records = drop_landing_copies(batch.select("partition", "offset", "received_at", "value"))
-    span = records.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
+    span = batch.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"))
     span = span.select(*(F.floor(F.unix_seconds(c) / 3600).alias(c) for c in ("lo", "hi"))).first()
     if span["lo"] is not None:
         seen = folders.read_hours("keys", KEYS_SCHEMA, span["lo"], span["hi"]).where(

@@ -38,7 +38,8 @@ from eventlens.streaming.feed import land_batch
 from eventlens.streaming.state import FINAL, BatchFolders
 
 PROGRESS_SCHEMA = "max_ts bigint, closed_s bigint"
-COUNTS_SCHEMA = "window_end_ms bigint, item_id bigint, cnt bigint"
+# An item's count in every window from the end ``_from`` to the last one before ``_next``.
+COUNTS_SCHEMA = "item_id bigint, _from bigint, _next bigint, cnt bigint"
 RANKS_SCHEMA = "window_end_ms bigint, rnk bigint, item_id bigint, cnt bigint"
 REPORTS_SCHEMA = "window_end_ms bigint, report string"
 LATE_SCHEMA = (
@@ -99,25 +100,23 @@ class HotItemsStream:
         changes = views.where(F.col("windows_dropped") < windows).select(
             "item_id", window_changes(first_end, pane + HOUR_S + FIVE_MINUTES_S, cnt=F.lit(1))
         )
-        open_end = F.call_function("div", F.col("window_end_ms"), F.lit(1000))
-        carried_changes = open_before.select("item_id", window_changes(open_end, open_end + FIVE_MINUTES_S, cnt=F.col("cnt")))
+        carried_changes = open_before.select("item_id", window_changes(F.col("_from"), F.col("_next"), cnt=F.col("cnt")))
         # Kept as stretches of windows, which are fewer than the windows themselves.
-        stretches = running_stretches(changes.unionByName(carried_changes), ["item_id"], ["cnt"]).checkpoint(eager=True)
-        counts = each_window(stretches).select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "cnt")
+        counts = running_stretches(changes.unionByName(carried_changes), ["item_id"], ["cnt"]).checkpoint(eager=True)
 
         batch_max = marked.agg(F.max("ts_s")).first()[0]
         top = [v for v in (carried, batch_max) if v is not None]
         new_max = max(top) if top else None
-        if new_max is None:
-            closed_cond = F.lit(False)
-        else:
-            closed_cond = F.col("window_end_ms") <= F.lit((new_max - self.delay_s) * 1000)
-        self._emit(counts.where(closed_cond), str(batch_id))
-        self.folders.write(counts.where(~closed_cond), "open", batch_id)
+        # Without any event there are no counts either.
+        first_open = F.lit(((new_max or 0) - self.delay_s) // FIVE_MINUTES_S * FIVE_MINUTES_S + FIVE_MINUTES_S)
+        closed = counts.where(F.col("_from") < first_open).withColumn("_next", F.least("_next", first_open))
+        self._emit(closed, str(batch_id))
+        still_open = counts.where(F.col("_next") > first_open).withColumn("_from", F.greatest("_from", first_open))
+        self.folders.write(still_open, "open", batch_id)
         self.folders.write(self.spark.createDataFrame([(new_max, closed_s)], PROGRESS_SCHEMA), "progress", batch_id)
 
     def _emit(self, closed: DataFrame, batch_id: str) -> None:
-        ranked = rank_items(closed, self.n).checkpoint(eager=True)
+        ranked = rank_items(_per_window(closed), self.n).checkpoint(eager=True)
         self.folders.write(closed, "counts", batch_id)
         self.folders.write(ranked, "ranks", batch_id)
         reports = render_reports(ranked)
@@ -157,7 +156,7 @@ class HotItemsStream:
         open_now = self.folders.read("open", COUNTS_SCHEMA, last)
         self._emit(open_now, f"{FINAL}-{last}")
         progress = self.folders.read("progress", PROGRESS_SCHEMA, last)
-        ends = open_now.agg(F.max(F.floor(F.col("window_end_ms") / 1000)).alias("end_s"))
+        ends = open_now.agg((F.max("_next") - FIVE_MINUTES_S).alias("end_s"))
         self.folders.write(
             progress.crossJoin(ends).select("max_ts", F.greatest("closed_s", "end_s").alias("closed_s")), "ended", last
         )
@@ -168,18 +167,21 @@ class HotItemsStream:
         Returns the corrected windows' ranks, old and new, with the views that the stream missed.
         """
         old = self.ranks().select("window_end_ms", "rnk", F.col("item_id").alias("old_item_id"), F.col("cnt").alias("old_cnt"))
-        total = lambda counts, name: counts.groupBy("window_end_ms").agg(F.sum("cnt").alias(name))
-        missed = total(true_counts, "views").join(total(self.counts(), "seen"), "window_end_ms", "left").select(
-            "window_end_ms", (F.col("views") - F.coalesce("seen", F.lit(0))).alias("missed_views")
-        ).where("missed_views > 0")
-        # Windows without late views have the right ranking already.
-        new = rank_items(true_counts.join(missed, "window_end_ms", "left_semi"), self.n)
+        # A late view is missing in the first of its windows.
+        pane = floor_to(F.col("ts_s"), FIVE_MINUTES_S)
+        without_it = F.sequence(pane + FIVE_MINUTES_S, pane + F.col("windows_dropped") * FIVE_MINUTES_S, F.lit(FIVE_MINUTES_S).cast("bigint"))
+        missed = self.late_views().select(F.explode(without_it).alias("end_s")).groupBy(
+            (F.col("end_s") * 1000).alias("window_end_ms")
+        ).agg(F.count("*").alias("missed_views"))
+        # Windows without late views have the right ranking already.  They go after the ranking, which
+        # leaves few rows; before it, the counts of all items would have to be joined.
+        new = rank_items(true_counts, self.n).join(missed, "window_end_ms")
         both = new.join(old, ["window_end_ms", "rnk"], "left").checkpoint()
         same = F.col("item_id").eqNullSafe(F.col("old_item_id")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
         changed = both.where(~same).select("window_end_ms").distinct()
         corrected = both.join(changed, "window_end_ms", "left_semi")
         self._write_cells(corrected, revision=1)
-        return corrected.join(missed, "window_end_ms").select(
+        return corrected.select(
             "window_end_ms", "rnk", "old_item_id", "old_cnt",
             F.col("item_id").alias("new_item_id"), F.col("cnt").alias("new_cnt"), "missed_views",
         )
@@ -192,7 +194,7 @@ class HotItemsStream:
         return self.folders.read("ranks", RANKS_SCHEMA).drop("batch")
 
     def counts(self, include_final: bool = True) -> DataFrame:
-        return self.folders.read("counts", COUNTS_SCHEMA, exclude_final=not include_final).drop("batch")
+        return _per_window(self.folders.read("counts", COUNTS_SCHEMA, exclude_final=not include_final))
 
     def late_views(self) -> DataFrame:
         return self.folders.read("late_views", LATE_SCHEMA).drop("batch")
@@ -202,6 +204,11 @@ class HotItemsStream:
         return self.folders.read("events", LANDED_SCHEMA).drop("batch")
 
 
+def _per_window(counts: DataFrame) -> DataFrame:
+    """(window_end_ms, item_id, cnt) for stored counts."""
+    return each_window(counts).select((F.col("window_end_s") * 1000).alias("window_end_ms"), "item_id", "cnt")
+
+
 def run(spark: SparkSession, source: DataFrame, root: str, catalog: DataFrame | None = None,
         close_at_end: bool = True, land_typed: bool = True) -> HotItemsStream:
     """Run the stream over everything available in ``source`` (landed-shape records) and
