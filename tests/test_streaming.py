@@ -260,11 +260,11 @@ def test_hourly_rows_lie_in_few_files(spark):
 
 
 def test_corrections_count_the_whole_feed_once(spark, tmp_path):
-    """A made-up feed with one late view; the true counts, the costly part, are worked out once."""
+    """A made-up feed with two late views; the true counts, the costly part, are worked out once."""
     t = 1_700_000_100
     land(spark, str(tmp_path), [view(1, 5, t, t), view(2, 5, t + 3000, t + 3000), view(3, 6, t, t + 3001), view(4, 6, t, t + 3002)])
-    job = stream_hot.run(spark, stream_table(spark, str(tmp_path), "behavior_feed"), str(tmp_path / "run"),
-                         admin.catalog(admin.replay(read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "table_admin_log"))))
+    catalog = spark.createDataFrame([("window_rank", "Top", 1)], "table_name string, family string, max_versions int")
+    job = stream_hot.run(spark, stream_table(spark, str(tmp_path), "behavior_feed"), str(tmp_path / "run"), catalog)
     counts, read = hot_items.item_window_counts(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
 
     def watched(batches):
@@ -273,8 +273,9 @@ def test_corrections_count_the_whole_feed_once(spark, tmp_path):
             yield batch
 
     found = job.correct(counts.mapInArrow(watched, counts.schema)).collect()
-    late = {r.window_end_ms for r in job.late_views().selectExpr("explode(sequence(1, windows_dropped)) n", "ts_s").selectExpr("(ts_s - ts_s % 300 + n * 300) * 1000 window_end_ms").collect()}
-    assert {r.window_end_ms for r in found} == late and {r.missed_views for r in found} == {2}
+    # The late views are those of item 6, and their first 9 windows were closed.
+    assert {r.window_end_ms for r in found} == {(t - t % 300 + n * 300) * 1000 for n in range(1, 10)}
+    assert {r.missed_views for r in found} == {2}
     assert read.value == counts.count()
 
 
