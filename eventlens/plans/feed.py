Feed summary moves values and record keys apart (feed_validation_summary)

Symptom: the summary wrote 461 MB and read 646 MB of shuffle data over a 79 MB feed.
Evidence: every value crossed a shuffle with its record key and then again to count distinct values, and that last step ran twice, once for the landing copies alone. The late count dropped copies from all records before it put them in order of arrival.
Fix: distinct values are counted straight from the feed, record keys travel without values, and all totals meet in one row. Late records lose their copies after the others are filtered out; late_events and partition_arrival_stats share that step and weren't measured. The feed is now scanned five times instead of three, as its parse is cheaper than the shuffles.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 905 -> 719 s, shuffle 5.03 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4006 -> 2926 s, shuffle 30.12 -> 14.47 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 14.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 839 -> 631 s, shuffle 5.03 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -38,10 +38,12 @@ def parsed_records(feed: DataFrame, extra: list[str] | None = None) -> DataFrame
     return parse_behavior(feed, ["offset", "partition", *(extra or [])])
 
 
-def accepted_events(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Accepted records, one row per (partition, offset), with typed fields."""
+def accepted_events(feed: DataFrame, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
+    """Accepted records, one row per (partition, offset), with typed fields.
+
+    ``keep_copies`` leaves the landing copies in, for callers that drop them from fewer rows."""
     rows = accepted_behaviors(feed, ["offset", "partition", *(extra or [])])
-    return drop_landing_copies(rows)
+    return rows if keep_copies else drop_landing_copies(rows)
 
 
 def page_views(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -96,11 +98,15 @@ def with_arrival_watermark(events: DataFrame, delay_s: int = WATERMARK_DELAY_S)
 
 
 def late_records(feed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Accepted records at or behind the watermark at their arrival."""
-    events = accepted_events(feed, ["received_at"]).where(is_usual_time(F.col("ts_s"))).select(
+    """Accepted records at or behind the watermark at their arrival.
+
+    With a delay, no record is late because of its own copy, and copies don't move the watermark
+    of late ones.  So copies are dropped from the late records only.
+    """
+    events = accepted_events(feed, ["received_at"], keep_copies=delay_s > 0).where(is_usual_time(F.col("ts_s"))).select(
         "partition", "offset", "received_at", "behavior", "ts_s"
     )
-    return with_arrival_watermark(events, delay_s).where(F.col("ts_s") <= F.col("watermark_s"))
+    return drop_landing_copies(with_arrival_watermark(events, delay_s).where(F.col("ts_s") <= F.col("watermark_s")))
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,30 +150,24 @@ def feed_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality counters of the topic, one row per metric."""
     feed = read_table(spark, data_dir, "behavior_feed")
-    rows = feed.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows").alias("metric"), "n")
-    records = drop_landing_copies(parsed_records(feed, ["value"]).select("partition", "offset", "value", "reason",
-                                                                         "behavior"))
-    counts = records.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason") == REASON_NULL, 1)).alias("rejected_null"),
-        F.count(F.when(F.col("reason") == REASON_TOO_FEW_FIELDS, 1)).alias("rejected_too_few_fields"),
-        F.count(F.when(F.col("reason") == REASON_BAD_NUMBER, 1)).alias("rejected_bad_number"),
-        F.count_distinct(F.when(F.col("reason").isNull(), F.col("value"))).alias("distinct_values"),
-        F.count(F.when(F.col("reason").isNull() & (F.col("behavior") == VIEW), 1)).alias("views"),
-    )
-    record_metrics = counts.select(
-        F.explode(F.array(
-            *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("n")) for m in
-              ["records", "accepted", "rejected_null", "rejected_too_few_fields", "rejected_bad_number", "views"]],
-            F.struct(F.lit("repeated_values").alias("metric"), (F.col("accepted") - F.col("distinct_values")).alias("n")),
-        )).alias("m")
-    ).select("m.*")
-    late = late_records(feed).agg(F.count(F.lit(1)).alias("n")).select(F.lit("late").alias("metric"), "n")
-    copies = rows.unionByName(record_metrics.where(F.col("metric") == "records")).agg(
-        (F.sum(F.when(F.col("metric") == "rows", F.col("n"))) - F.sum(F.when(F.col("metric") == "records", F.col("n")))).alias("n")
-    ).select(F.lit("landing_copies").alias("metric"), "n")
-    return rows.unionByName(record_metrics).unionByName(copies).unionByName(late)
+    parsed = parsed_records(feed, ["value"])
+    accepted = F.col("reason").isNull()
+    records = drop_landing_copies(parsed.select("partition", "offset", "reason", (F.col("behavior") == VIEW).alias("view")))
+    # Copies have equal values, so distinct values need no record keys, and record keys no values.
+    values = parsed.agg(F.count_distinct(F.when(accepted, F.col("value"))).alias("distinct_values"))
+    # Each side of these joins is one row.
+    totals = feed.agg(F.count("*").alias("rows")).crossJoin(values).crossJoin(records.agg(
+        F.count("*").alias("records"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(F.col("reason") == REASON_NULL).alias("rejected_null"),
+        F.count_if(F.col("reason") == REASON_TOO_FEW_FIELDS).alias("rejected_too_few_fields"),
+        F.count_if(F.col("reason") == REASON_BAD_NUMBER).alias("rejected_bad_number"),
+        F.count_if("view").alias("views"),
+    )).crossJoin(late_records(feed).agg(F.count("*").alias("late")))
+    metrics = totals.withColumns({
+        "landing_copies": F.col("rows") - F.col("records"), "repeated_values": F.col("accepted") - F.col("distinct_values"),
+    }).drop("distinct_values")
+    return metrics.unpivot([], metrics.columns, "metric", "n")
 
 
 def partition_arrival_stats(spark: SparkSession, data_dir: str) -> DataFrame:
