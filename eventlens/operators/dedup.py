Distinct viewers per window: two changes a pane only behind the shuffles (top_viewers_per_window)

Symptom: the three top viewers per window took 240 MB of shuffle data over a 79 MB feed.
Evidence: each user's view of an item in five minutes became two rows, one for when it enters the windows and one for when it leaves them, and both crossed two shuffles. Views also crossed a shuffle of their own to drop landing copies before they were counted.
Fix: panes are summed up per user and dealt out by user first, and become two rows behind that. Landing copies are dropped where the views are counted, in the same shuffle. hot_items_by_distinct_users and window_active_users share these steps and weren't measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 509 s, shuffle 2.66 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 2819 -> 2141 s, shuffle 16.66 -> 9.08 GB, spill 0.79 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1107 -> 738 MB; with hot keys, at 1 GB of input CPU 632 -> 506 s, shuffle 2.66 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -13,10 +13,13 @@ from eventlens.session import shuffle_partitions
 RECORD_KEY = ["partition", "offset"]
 
 
-def drop_landing_copies(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def drop_landing_copies(df: DataFrame, key: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
     """One row per record key.  Project to the needed columns first: the shuffle is on
     the key, so the narrower the rows the cheaper it is.
 
-    Copies are few, so records are dealt out before they are compared, not compared twice."""
+    Copies are few, so records are dealt out before they are compared, not compared twice.
+    With ``by`` they are dealt out by these columns, in which copies are equal too, so that a
+    grouping by them needs no shuffle of its own."""
     key = key or RECORD_KEY
-    return df.repartition(shuffle_partitions(df.sparkSession), *key).dropDuplicates(key)
+    by = by or key
+    return df.repartition(shuffle_partitions(df.sparkSession), *by).dropDuplicates([*by, *(c for c in key if c not in by)])

@@ -43,22 +43,25 @@ def window_changes(first_end: Column, behind: Column, **amounts: Column) -> Colu
     return F.inline(F.array(change(first_end, 1), change(behind, -1)))
 
 
-def running_stretches(changes: DataFrame, key_cols: list[str], amounts: list[str]) -> DataFrame:
+def running_stretches(changes: DataFrame, key_cols: list[str], amounts: list[str], dealt: bool = False) -> DataFrame:
     """The ``amounts`` of each key, with the first window end (``_from``) that has them and the
     first behind it that doesn't (``_next``); only where the first amount isn't 0.
 
     Two changes a record are added up instead of the record once in each of its windows.  A key
     has at most one row a window behind the first shuffle.  The second deals the keys over all
-    shuffle partitions, however small: each row becomes many windows behind it.
+    shuffle partitions, however small: each row becomes many windows behind it.  Both are left out
+    if the changes are ``dealt`` that way already, with at most a few rows a window of a key.
     """
-    per_end = changes.groupBy(*key_cols, "window_end_s").agg(*(F.sum(a).alias(a) for a in amounts))
-    per_end = per_end.repartition(shuffle_partitions(changes.sparkSession), *key_cols)
+    if not dealt:
+        changes = changes.groupBy(*key_cols, "window_end_s").agg(*(F.sum(a).alias(a) for a in amounts))
+        changes = changes.repartition(shuffle_partitions(changes.sparkSession), *key_cols)
     in_order = Window.partitionBy(*key_cols).orderBy("window_end_s")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return per_end.select(
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Of several changes at one end, only the last isn't followed by the same end.
+    return changes.select(
         *key_cols, F.col("window_end_s").alias("_from"), F.lead("window_end_s").over(in_order).alias("_next"),
         *(F.sum(a).over(so_far).alias(a) for a in amounts),
-    ).where(F.col(amounts[0]) > 0)
+    ).where((F.col(amounts[0]) > 0) & ~F.col("_next").eqNullSafe(F.col("_from")))
 
 
 def each_window(stretches: DataFrame, slide_s: int = FIVE_MINUTES_S) -> DataFrame:
@@ -67,9 +70,11 @@ def each_window(stretches: DataFrame, slide_s: int = FIVE_MINUTES_S) -> DataFram
     return stretches.select(F.explode(ends).alias("window_end_s"), *(c for c in stretches.columns if c not in ("_from", "_next")))
 
 
-def running_windows(changes: DataFrame, key_cols: list[str], amounts: list[str], slide_s: int = FIVE_MINUTES_S) -> DataFrame:
+def running_windows(
+    changes: DataFrame, key_cols: list[str], amounts: list[str], slide_s: int = FIVE_MINUTES_S, dealt: bool = False
+) -> DataFrame:
     """The ``amounts`` of every (window_end_s, *key_cols) whose first amount isn't 0."""
-    return each_window(running_stretches(changes, key_cols, amounts), slide_s)
+    return each_window(running_stretches(changes, key_cols, amounts, dealt), slide_s)
 
 
 def windowed_counts(

@@ -41,15 +41,15 @@ def parsed_records(feed: DataFrame, extra: list[str] | None = None) -> DataFrame
 def accepted_events(feed: DataFrame, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
     """Accepted records, one row per (partition, offset), with typed fields.
 
-    ``keep_copies`` leaves the landing copies in, for callers that drop them from fewer rows."""
+    ``keep_copies`` leaves the landing copies in, for callers that drop them later at less cost."""
     rows = accepted_behaviors(feed, ["offset", "partition", *(extra or [])])
     return rows if keep_copies else drop_landing_copies(rows)
 
 
-def page_views(feed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def page_views(feed: DataFrame, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
     """Accepted records whose behaviour is exactly ``pv`` (case-sensitive, unquoted)."""
     rows = accepted_behaviors(feed, ["offset", "partition", *(extra or [])]).where(F.col("behavior") == VIEW)
-    return drop_landing_copies(rows)
+    return rows if keep_copies else drop_landing_copies(rows)
 
 
 def ingest_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:

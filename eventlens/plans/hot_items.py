@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.render import count_label, report_body, report_header
 from eventlens.functions.timecols import floor_to, is_usual_time
+from eventlens.operators.dedup import drop_landing_copies
 from eventlens.operators.ranking import top_n, top_n_per_group
 from eventlens.operators.windows import FIVE_MINUTES_S, HOUR_S, assign_windows, running_windows, windowed_counts
 from eventlens.plans.feed import VIEW, accepted_events, page_views
@@ -28,8 +29,8 @@ from eventlens.sources.tables import read_table
 TOP_N = 5
 
 
-def _views(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return page_views(read_table(spark, data_dir, "behavior_feed"), extra)
+def _views(spark: SparkSession, data_dir: str, extra: list[str] | None = None, keep_copies: bool = False) -> DataFrame:
+    return page_views(read_table(spark, data_dir, "behavior_feed"), extra, keep_copies)
 
 
 def sliding_window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +115,18 @@ def hot_categories_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pane_user_views(views: DataFrame, key: str, other: str) -> DataFrame:
-    """Views per (5-minute pane, key, other)."""
-    return views.groupBy(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), key, other).agg(
-        F.count(F.lit(1)).alias("views")
-    )
+    """Views per (5-minute pane, key, other), without landing copies."""
+    pane = ["pane_s", key, other]
+    rows = views.withColumn("pane_s", floor_to(F.col("ts_s"), FIVE_MINUTES_S)).select(*pane, "partition", "offset")
+    return drop_landing_copies(rows, by=pane).groupBy(*pane).agg(F.count(F.lit(1)).alias("views"))
 
 
 def _presence_changes(panes: DataFrame, ids: list[str], kept: list[str]) -> DataFrame:
     """Changes of ``views`` and ``distinct_other`` from ``views`` per (pane_s, *ids).
 
     An id that is back within the hour stays in the windows between, so it comes in and goes
-    only once for each such stretch.
+    only once for each such stretch.  Panes are summed up and dealt out by ``kept`` first, as each
+    makes two changes.
     """
     in_order = Window.partitionBy(*ids).orderBy("pane_s")
     pane = F.col("pane_s")
@@ -133,23 +135,24 @@ def _presence_changes(panes: DataFrame, ids: list[str], kept: list[str]) -> Data
         *kept, "pane_s", "views",
         away(pane - F.lag("pane_s").over(in_order)).alias("comes"), away(F.lead("pane_s").over(in_order) - pane).alias("goes"),
     )
+    sums = seen.groupBy(*kept, "pane_s").agg(*(F.sum(c).alias(c) for c in ("views", "comes", "goes")))
     change = lambda end, views, ids: F.struct(end.alias("window_end_s"), views.alias("views"), ids.alias("distinct_other"))
-    return seen.select(*kept, F.inline(F.array(
+    return sums.repartition(shuffle_partitions(panes.sparkSession), *kept).select(*kept, F.inline(F.array(
         change(pane + FIVE_MINUTES_S, F.col("views"), F.col("comes")),
         change(pane + HOUR_S + FIVE_MINUTES_S, -F.col("views"), -F.col("goes")),
     )))
 
 
 def _window_distinct(views: DataFrame, key: str, other: str) -> DataFrame:
-    """Per (window, key): views and distinct ``other`` values."""
+    """Per (window, key): views and distinct ``other`` values.  ``views`` may hold landing copies."""
     panes = _pane_user_views(views.where(is_usual_time(F.col("ts_s"))), key, other)
-    per_window = running_windows(_presence_changes(panes, [key, other], [key]), [key], ["views", "distinct_other"])
+    per_window = running_windows(_presence_changes(panes, [key, other], [key]), [key], ["views", "distinct_other"], dealt=True)
     return per_window.withColumn("window_end_ms", F.col("window_end_s") * 1000).drop("window_end_s")
 
 
 def hot_items_by_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five items per window with most distinct viewers (then views, then item id)."""
-    per = _window_distinct(_views(spark, data_dir), "item_id", "user_id").withColumnRenamed("distinct_other", "users")
+    per = _window_distinct(_views(spark, data_dir, keep_copies=True), "item_id", "user_id").withColumnRenamed("distinct_other", "users")
     ranked = top_n_per_group(
         per, ["window_end_ms"], [F.col("users").desc(), F.col("views").desc(), F.col("item_id").asc()], TOP_N
     )
@@ -158,7 +161,7 @@ def hot_items_by_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_viewers_per_window(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The three users with most page views per window, with the distinct items they viewed."""
-    per = _window_distinct(_views(spark, data_dir), "user_id", "item_id").withColumnRenamed("distinct_other", "items")
+    per = _window_distinct(_views(spark, data_dir, keep_copies=True), "user_id", "item_id").withColumnRenamed("distinct_other", "items")
     ranked = top_n_per_group(per, ["window_end_ms"], [F.col("views").desc(), F.col("user_id").asc()], n)
     return ranked.select("window_end_ms", "rnk", "user_id", "views", "items")
 
@@ -174,7 +177,7 @@ def window_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         _views(spark, data_dir).where(is_usual_time(F.col("ts_s"))).select(floor_to(F.col("ts_s"), FIVE_MINUTES_S).alias("pane_s"), seen)
         .groupBy("pane_s", "kind", "id").agg(F.count(F.lit(1)).alias("views"))
     )
-    kinds = running_windows(_presence_changes(panes, ["kind", "id"], ["kind"]), ["kind"], ["views", "distinct_other"])
+    kinds = running_windows(_presence_changes(panes, ["kind", "id"], ["kind"]), ["kind"], ["views", "distinct_other"], dealt=True)
     of = lambda kind, column: F.max(F.when(F.col("kind") == kind, F.col(column)))
     return kinds.groupBy("window_end_s").agg(
         of("user", "views").alias("views"), of("user", "distinct_other").alias("users"), of("item", "distinct_other").alias("items")
