Purchase journeys meet once behind their hours (purchase_journeys)

Symptom: tracing 74,740 purchases took 356 MB of shuffle data over a 79 MB feed.
Evidence: all events crossed one shuffle to drop landing copies and another to come together by user, item and hour. What the hours left over was stored, then shuffled four times for a join with itself.
Fix: copies are dropped where the hour's events are put in order, in the same shuffle and sort. What an hour leaves over finds its later purchase by one window instead of the join, so nothing is stored in between. Purchases that need no earlier hour stay apart, so a busy pair has at most two rows an hour in one place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 591 -> 397 s, shuffle 3.90 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 705 -> 340 MB; at 6 GB of input CPU 2523 -> 1375 s, shuffle 23.66 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 407 -> 403 MB; with hot keys, at 1 GB of input CPU 642 -> 362 s, shuffle 3.90 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 340 MB.

@@ -6,20 +6,32 @@ The landing may store one topic record twice; both copies carry the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from eventlens.session import shuffle_partitions
 
 RECORD_KEY = ["partition", "offset"]
 
 
-def drop_landing_copies(df: DataFrame, key: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+def drop_landing_copies(
+    df: DataFrame, key: list[str] | None = None, by: list[str] | None = None, order: Column | None = None
+) -> DataFrame:
     """One row per record key.  Project to the needed columns first: the shuffle is on
     the key, so the narrower the rows the cheaper it is.
 
     Copies are few, so records are dealt out before they are compared, not compared twice.
     With ``by`` they are dealt out by these columns, in which copies are equal too, so that a
-    grouping by them needs no shuffle of its own."""
+    grouping by them needs no shuffle of its own.  With an ``order`` that starts with the key,
+    copies are found as neighbours, and a window by the same columns needs no second sort."""
     key = key or RECORD_KEY
     by = by or key
-    return df.repartition(shuffle_partitions(df.sparkSession), *by).dropDuplicates([*by, *(c for c in key if c not in by)])
+    rows = df.repartition(shuffle_partitions(df.sparkSession), *by)
+    if order is None:
+        return rows.dropDuplicates([*by, *(c for c in key if c not in by)])
+    in_order = Window.partitionBy(*by).orderBy(order)
+    is_copy = reduce(and_, (F.lag(c).over(in_order).eqNullSafe(F.col(c)) for c in key))
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.parsing import accepted_behaviors
 from eventlens.functions.timecols import CALENDAR_SECONDS, step_number, utc_day
+from eventlens.operators.dedup import drop_landing_copies
 from eventlens.operators.ranking import top_n_per_group
 from eventlens.operators.sequences import followed_by, with_following
 from eventlens.plans.feed import VIEW, accepted_events, page_views
@@ -59,34 +60,36 @@ def journeys(events: DataFrame) -> DataFrame:
     """Every purchase with the same user's events on that item since the purchase before.
 
     Each event goes to the next purchase in (``ts_s``, arrival) order: first within its hour,
-    and what an hour leaves over goes to the first purchase of a later hour.
+    and what an hour leaves over goes to the first purchase of a later hour.  ``events`` may hold
+    landing copies.
     """
-    ensure_checkpoint_dir(events.sparkSession)
     pair = ["user_id", "item_id"]
     rows = events.select(
         *pair, "behavior", F.struct("ts_s", "received_at", "offset", "partition").alias("at"),
         step_number(F.col("ts_s"), JOURNEY_CHUNK_S).alias("hour"),
     )
-    from_last = Window.partitionBy(*pair, "hour").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    last_first = F.col("at").desc()
+    in_hour = Window.partitionBy(*pair, "hour").orderBy(last_first)
+    first_buy_from = lambda last: F.min(F.when(F.col("behavior") == BEHAVIORS["buys"], F.col("at"))).over(
+        in_hour.rowsBetween(Window.unboundedPreceding, last)
+    )
     is_view = F.col("behavior") == VIEW
+    # Only the first purchase of an hour gets events of earlier hours.  The others are settled and
+    # stay with their hour, so at most two rows an hour of a pair meet in one place.
     parts = (
-        rows.withColumn("buy", F.min(F.when(F.col("behavior") == BEHAVIORS["buys"], F.col("at"))).over(from_last))
-        .groupBy(*pair, "hour", "buy")
+        drop_landing_copies(rows, ["at"], by=[*pair, "hour"], order=last_first)
+        .withColumns({"buy": first_buy_from(Window.currentRow), "first_buy": first_buy_from(Window.unboundedFollowing)})
+        .groupBy(*pair, "hour", "buy", F.when(F.col("buy") > F.col("first_buy"), F.col("hour")).alias("settled"))
         .agg(
             F.min(F.when(is_view, F.col("at.ts_s"))).alias("first_view_ts"),
             *(F.count_if(F.col("behavior") == BEHAVIORS[name]).alias(name) for name in ("views", "carts", "favs")),
         )
-        .checkpoint()
-    )
-    later_hours = Window.partitionBy(*pair).orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = parts.groupBy(*pair, "hour").agg(F.min("buy").alias("buy")).select(
-        *pair, "hour", F.min("buy").over(later_hours).alias("later_buy")
     )
+    later_hours = Window.partitionBy(*pair, "settled").orderBy(F.col("hour").desc()).rangeBetween(Window.unboundedPreceding, -1)
     whole = (
-        parts.join(later, [*pair, "hour"])
-        .withColumn("buy", F.coalesce("buy", "later_buy"))
+        parts.withColumn("buy", F.coalesce("buy", F.min("buy").over(later_hours)))
         .where(F.col("buy").isNotNull())
-        .groupBy(*pair, "buy")
+        .groupBy(*pair, "settled", "buy")
         .agg(F.min("first_view_ts").alias("first_view_ts"), *(F.sum(c).alias(c) for c in ("views", "carts", "favs")))
     )
     return whole.select(
@@ -96,7 +99,7 @@ def journeys(events: DataFrame) -> DataFrame:
 
 def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and over how many steps customers decided, for every purchase."""
-    return journeys(accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"]))
+    return journeys(accepted_events(read_table(spark, data_dir, "behavior_feed"), ["received_at"], keep_copies=True))
 
 
 def outcomes(events: DataFrame, within_s: int = OUTCOME_WITHIN_S) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from datetime import UTC, datetime
 
 import pytest
 
-from eventlens.plans import feed
+from eventlens.plans import customers, feed
 from eventlens.sources.tables import BEHAVIOR_FEED_SCHEMA
 
 START = 1_700_000_000
@@ -60,3 +61,28 @@ def test_copies_make_no_record_late(spark, delay_s, late):
 def test_copies_are_dropped_from_late_records_only(spark):
     plan = feed.late_records(spark.createDataFrame(RECORDS, BEHAVIOR_FEED_SCHEMA))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(partition" in plan
+
+
+def test_journeys_follow_the_order_of_events(spark, tmp_path):
+    """Made-up events of few users and items over some hours, a third of them landed twice."""
+    draw = random.Random(7)
+    events = [
+        (START + draw.randrange(20_000) // 60 * 60, draw.randrange(3), offset, draw.randrange(2), draw.randrange(2), draw.choice(["pv", "pv", "cart", "fav", "buy", "other"]))
+        for offset in range(300)
+    ]
+    rows = [(offset, 0, None, f"{user},{item},3,{kind},{ts}", datetime.fromtimestamp(START + late, UTC)) for ts, late, offset, user, item, kind in events]
+    spark.createDataFrame(rows + rows[::3], BEHAVIOR_FEED_SCHEMA).write.parquet(f"{tmp_path}/behavior_feed.parquet")
+    expected, since = [], {}
+    for ts, _, offset, user, item, kind in sorted(events):
+        journey = since.setdefault((user, item), [])
+        if kind == "buy":
+            kinds = [k for k, _ in journey]
+            first_view = next((at for k, at in journey if k == "pv"), None)
+            expected.append((0, offset, user, item, ts, first_view, *map(kinds.count, ("pv", "cart", "fav"))))
+            journey.clear()
+        else:
+            journey.append((kind, ts))
+    found = customers.purchase_journeys(spark, str(tmp_path))
+    # One shuffle by hour, one for what the hours leave over.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert sorted(map(tuple, found.collect())) == sorted(expected) and expected
