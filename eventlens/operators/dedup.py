Distinct viewers per window find landing copies by sorting (top_viewers_per_window)

Symptom: counting views in the shuffle that drops landing copies took four hash tables a task, one more than before the two were joined.
Evidence: the largest task of that stage took 101 MB.
Fix: copies are found as neighbours in sorted rows, so two hash tables of records are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 509 s, shuffle 2.66 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB; at 6 GB of input CPU 2819 -> 2141 s, shuffle 16.66 -> 9.08 GB, spill 0.79 -> 0.00 GB, read 3.56 -> 3.56 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1107 -> 738 MB; with hot keys, at 1 GB of input CPU 632 -> 506 s, shuffle 2.66 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -25,8 +25,9 @@ def drop_landing_copies(
 
     Copies are few, so records are dealt out before they are compared, not compared twice.
     With ``by`` they are dealt out by these columns, in which copies are equal too, so that a
-    grouping by them needs no shuffle of its own.  With an ``order`` that starts with the key,
-    copies are found as neighbours, and a window by the same columns needs no second sort."""
+    grouping by them needs no shuffle of its own.  With an ``order`` in which only copies are equal,
+    they are found as neighbours, without a hash table of all records, and a window by the same
+    columns and order needs no second sort."""
     key = key or RECORD_KEY
     by = by or key
     rows = df.repartition(shuffle_partitions(df.sparkSession), *by)

@@ -118,7 +118,7 @@ def _pane_user_views(views: DataFrame, key: str, other: str) -> DataFrame:
     """Views per (5-minute pane, key, other), without landing copies."""
     pane = ["pane_s", key, other]
     rows = views.withColumn("pane_s", floor_to(F.col("ts_s"), FIVE_MINUTES_S)).select(*pane, "partition", "offset")
-    return drop_landing_copies(rows, by=pane).groupBy(*pane).agg(F.count(F.lit(1)).alias("views"))
+    return drop_landing_copies(rows, by=pane, order=F.struct("offset", "partition")).groupBy(*pane).agg(F.count(F.lit(1)).alias("views"))
 
 
 def _presence_changes(panes: DataFrame, ids: list[str], kept: list[str]) -> DataFrame:
